@@ -32,7 +32,7 @@ EMPTY_HOUR = "EMPTY_HOUR"
 def folder_date(path: Column) -> Column:
     """Calendar date of the hour folder a file was delivered to."""
     return F.try_to_date(F.concat_ws("-", *[F.regexp_extract(path, FOLDER_PATTERN, i) for i in (1, 2, 3)]),
-                         F.lit("yyyy-MM-dd"))
+                         "yyyy-MM-dd")
 
 
 def folder_hour(path: Column) -> Column:
