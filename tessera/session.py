@@ -55,11 +55,10 @@ def lake_root(spark: SparkSession, source_dir: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints, as named by spark.checkpoint.dir."""
+    """Shared folder for checkpoints: spark.checkpoint.dir, else a folder in the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
+        root = f"{warehouse_root(spark)}/_checkpoints"
     return root.rstrip("/")
 
 

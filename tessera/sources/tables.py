@@ -46,6 +46,15 @@ class TableSpec:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
 
+def balanced(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Group rows by partition value before a partitioned write, so each value gets few files.
+
+    ``rebalance`` lets adaptive execution split a huge partition value over
+    several tasks, so one hot hour or key never lands in a single writer.
+    """
+    return df.hint("rebalance", *spec.partition_by) if spec.partition_by else df
+
+
 def _sql_ident(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -77,7 +86,7 @@ def read_table(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame
 
 def overwrite_table(df: DataFrame, spec: TableSpec, location: str) -> None:
     """Replace the whole table with ``df``."""
-    (spec.conform(df).write.mode("overwrite").partitionBy(*spec.partition_by).parquet(location))
+    balanced(spec.conform(df), spec).write.mode("overwrite").partitionBy(*spec.partition_by).parquet(location)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, location: str,
@@ -95,7 +104,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, loca
                             how="left_anti")
         if outside.limit(1).count():
             raise ValueError(f"{spec.name}: rows outside the partitions being replaced")
-    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (balanced(data, spec).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*spec.partition_by).parquet(location))
     if keys is None:
         return
@@ -121,6 +130,13 @@ def _literal(value) -> str:
     return "'" + str(value).replace("'", "\\'") + "'"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging). Never call on table or input paths."""
     jvm = spark.sparkContext._jvm
@@ -137,7 +153,7 @@ def stage_check_publish(spark: SparkSession, df: DataFrame, spec: TableSpec, loc
     computed once; checks and the publish read the staged files.
     """
     staging = f"{staging_root.rstrip('/')}/_staging/{spec.name}/{run_id()}"
-    spec.conform(df).write.mode("errorifexists").partitionBy(*spec.partition_by).parquet(staging)
+    balanced(spec.conform(df), spec).write.mode("errorifexists").partitionBy(*spec.partition_by).parquet(staging)
     try:
         staged = read_table(spark, spec, staging)
         checks(staged)
@@ -169,7 +185,7 @@ def slice_filter(kind: str, date_col: str = "p_ingest_date_utc", hour_col: str =
 
 def write_slice(df: DataFrame, spec: TableSpec, location: str, mode: str = "overwrite") -> None:
     """Overwrite the partitions of a slice (dynamic) or append to the table."""
-    data = spec.conform(df)
+    data = balanced(spec.conform(df), spec)
     if mode == "append":
         data.write.mode("append").partitionBy(*spec.partition_by).parquet(location)
     elif mode == "overwrite":
