@@ -364,12 +364,8 @@ def compact_landing_job(spark: SparkSession, source_dir: str, rows_per_file: int
     base = _loc(spark, source_dir, LANDING)
     first = f"{base}/{run_id()}"
     tables.overwrite_table(responses, LANDING, first)
-    tables.ensure_table(spark, LANDING, first)
-    spark.sql(f"ALTER TABLE {LANDING.name} SET LOCATION '{first}'")
-    compacted = f"{base}/{run_id()}"
-    tables.compact_files(tables.read_table(spark, LANDING, first), LANDING, compacted, rows_per_file)
-    spark.sql(f"ALTER TABLE {LANDING.name} SET LOCATION '{compacted}'")
-    return tables.read_table(spark, LANDING, compacted)
+    tables.point_table(spark, LANDING, first)
+    return tables.compact_table(spark, LANDING, first, f"{base}/{run_id()}", rows_per_file)
 
 
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

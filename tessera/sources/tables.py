@@ -18,6 +18,7 @@ Staging folders are created by the run that uses them and removed by it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,18 +60,46 @@ def _sql_ident(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def ensure_table(spark: SparkSession, spec: TableSpec, location: str) -> None:
-    """Register the table over ``location`` if absent, with column comments and partitions."""
-    if "." in spec.name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{spec.name.split('.')[0]}`")
+def _registered_location(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_sql_ident(name)}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
+def _same_path(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        return p.replace("file://", "").replace("file:", "").rstrip("/")
+    return norm(a) == norm(b)
+
+
+def ensure_table(spark: SparkSession, spec: TableSpec, location: str) -> str:
+    """Register the table over ``location`` if absent, with column comments and partitions.
+
+    Returns the catalog name. When the declared name already points at
+    another location (a private copy of the table), the copy is registered
+    under the declared name plus a suffix derived from its location.
+    """
+    name = spec.name
+    registered = _registered_location(spark, name)
+    if registered is not None and not _same_path(registered, location):
+        name = f"{spec.name}_{hashlib.sha1(location.encode()).hexdigest()[:10]}"
+        registered = _registered_location(spark, name)
+    if registered is not None:
+        return name
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
     cols = []
     for f in spec.schema.fields:
         text = spec.comments.get(f.name, "").replace("'", "\\'")
         cols.append(f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT '{text}'" if text else ""))
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in spec.partition_by)})" if spec.partition_by else ""
     comment = spec.comment.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_sql_ident(spec.name)} ({', '.join(cols)}) USING parquet"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_sql_ident(name)} ({', '.join(cols)}) USING parquet"
               f"{parts} COMMENT '{comment}' LOCATION '{location}'")
+    return name
 
 
 def read_table(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame:
@@ -114,12 +143,12 @@ def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, loca
     emptied = empty.limit(10_000).collect()
     if not emptied:
         return
-    ensure_table(spark, spec, location)
-    non_part = [c for c in spec.columns if c not in spec.partition_by]
+    name = ensure_table(spark, spec, location)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                        for f in spec.schema.fields if f.name not in spec.partition_by)
     for row in emptied:
         clause = ", ".join(f"`{c}` = {_literal(row[c])}" for c in spec.partition_by)
-        spark.sql(f"INSERT OVERWRITE TABLE {_sql_ident(spec.name)} PARTITION ({clause}) "
-                  f"SELECT {', '.join(f'`{c}`' for c in non_part)} FROM {_sql_ident(spec.name)} WHERE false")
+        spark.sql(f"INSERT OVERWRITE TABLE {_sql_ident(name)} PARTITION ({clause}) SELECT {nothing} FROM range(0)")
 
 
 def _literal(value) -> str:
@@ -246,6 +275,34 @@ def compact_files(df: DataFrame, spec: TableSpec, location: str, rows_per_file:
          .partitionBy(*spec.partition_by).parquet(location))
 
 
+def point_table(spark: SparkSession, spec: TableSpec, location: str) -> None:
+    """Make the catalog table ``spec.name`` read from ``location`` (create it if absent).
+
+    Switching the location is one catalog update, so readers going through
+    the catalog see either the old files or the new ones, never a mix.
+    """
+    if spark.catalog.tableExists(spec.name):
+        spark.sql(f"ALTER TABLE {_sql_ident(spec.name)} SET LOCATION '{location}'")
+    else:
+        ensure_table(spark, spec, location)
+    if spec.partition_by:
+        spark.sql(f"ALTER TABLE {_sql_ident(spec.name)} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(spec.name)
+
+
+def compact_table(spark: SparkSession, spec: TableSpec, location: str, new_location: str,
+                  rows_per_file: int) -> DataFrame:
+    """Rewrite the table at ``location`` into fewer files under ``new_location``, then point the table there.
+
+    Rows and partition values are unchanged; no file holds more than
+    ``rows_per_file`` rows. The old files stay in place for readers that
+    already listed them.
+    """
+    compact_files(read_table(spark, spec, location), spec, new_location, rows_per_file)
+    point_table(spark, spec, new_location)
+    return read_table(spark, spec, new_location)
+
+
 def cluster_slice(df: DataFrame, by: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Order a slice's rows by ``by`` so files hold narrow value ranges (a one-column z-order)."""
     ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
