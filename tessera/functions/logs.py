@@ -22,32 +22,32 @@ BODY_PATTERN = r"^\{\s*'Name'\s*:\s*" + _VALUE + r"(?:,\s*'[^']*'\s*:\s*" + _VAL
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?\+0000$"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]Z"
 
-# Folder layout of a log file: .../YYYY/MM/DD/HH/<name>.tsv
-FOLDER_PATTERN = r"(\d{4})/(\d{2})/(\d{2})/(\d{2})/[^/]*$"
+# Folder layout of a log file: .../YYYY/MM/DD/HH/<name>.tsv, read from the end of the path.
 
 # Marker category for an hour whose folder held no lines.
 EMPTY_HOUR = "EMPTY_HOUR"
 
 
+def _folder_parts(path: Column) -> list[Column]:
+    """Year, month, day and hour of the folder, read from the end of the path."""
+    parts = F.split(path, "/")
+    return [F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (-5, -4, -3, -2)]
+
+
+def folder_instant(path: Column) -> Column:
+    """Start of the folder's hour as a UTC timestamp; null when the path has no hour folder."""
+    y, m, d, h = _folder_parts(path)
+    return F.try_make_timestamp(y, m, d, h, F.lit(0), F.lit(0), F.lit("UTC"))
+
+
 def folder_date(path: Column) -> Column:
-    """Calendar date of the hour folder a file was delivered to."""
-    return F.try_to_date(F.concat_ws("-", *[F.regexp_extract(path, FOLDER_PATTERN, i) for i in (1, 2, 3)]),
-                         "yyyy-MM-dd")
+    """Calendar date (UTC) of the hour folder a file was delivered to."""
+    return F.to_date(folder_instant(path))
 
 
 def folder_hour(path: Column) -> Column:
     """Hour (0-23) of the folder a file was delivered to."""
-    return F.regexp_extract(path, FOLDER_PATTERN, 4).try_cast("int")
-
-
-def folder_instant(path: Column) -> Column:
-    """Start of the folder's hour as a UTC timestamp."""
-    return F.try_to_timestamp(
-        F.concat(F.regexp_extract(path, FOLDER_PATTERN, 1), F.lit("-"),
-                 F.regexp_extract(path, FOLDER_PATTERN, 2), F.lit("-"),
-                 F.regexp_extract(path, FOLDER_PATTERN, 3), F.lit(" "),
-                 F.regexp_extract(path, FOLDER_PATTERN, 4), F.lit(":00:00 +0000")),
-        F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    return F.hour(folder_instant(path))
 
 
 def event_time(time_stamp: Column) -> Column:
@@ -60,11 +60,29 @@ def is_complete_body(body: Column) -> Column:
     return F.coalesce(F.trim(body).rlike(BODY_PATTERN), F.lit(False))
 
 
+# One key-value pair of a body: the key's text and the raw value (quoted text or bare token).
+PAIR_PATTERN = r"[{,]\s*'([^']*)'\s*:\s*('[^']*'|[^,}']*)"
+
+
+def body_pairs(body: Column) -> tuple[Column, Column]:
+    """All keys and raw values of a body, each found by one scan of the text."""
+    return (F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 1),
+            F.regexp_extract_all(body, F.lit(PAIR_PATTERN), 2))
+
+
+def pair_value(keys: Column, values: Column, key: str) -> Column:
+    """Value of the first ``key`` among parsed pairs: quotes removed, bare tokens trimmed; null when absent."""
+    pos = F.array_position(keys, F.lit(key)).cast("int")
+    raw = F.when(pos > 0, F.try_element_at(values, pos))
+    # 'text' -> text: keep what lies between the first and second quote
+    unquoted = F.substring_index(F.substring_index(raw, "'", 2), "'", -1)
+    return F.when(raw.startswith("'"), unquoted).otherwise(F.trim(raw))
+
+
 def body_field(body: Column, key: str) -> Column:
     """Value of ``key`` in a body: quotes removed, bare tokens trimmed; null when absent."""
-    found = F.regexp_substr(body, F.lit(r"[{,]\s*'" + key + r"'\s*:\s*(?:'[^']*'|[^,}']*)"))
-    raw = F.regexp_replace(found, r"^[{,]\s*'" + key + r"'\s*:\s*", "")
-    return F.when(raw.startswith("'"), F.regexp_extract(raw, r"^'([^']*)'", 1)).otherwise(F.trim(raw))
+    keys, values = body_pairs(body)
+    return pair_value(keys, values, key)
 
 
 def event_name(body: Column) -> Column:

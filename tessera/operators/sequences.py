@@ -84,3 +84,34 @@ def with_latest_source(df: DataFrame, keys: Sequence[str], bucket: str, order: S
     return (rows.join(buckets, on=[*keys, bucket], how="inner")
                 .withColumn(name, F.coalesce("_seq_in", "_seq_before")["v"])
                 .drop("_seq_src", "_seq_in", "_seq_before"))
+
+
+def with_latest_sources(df: DataFrame, keys: Sequence[str], bucket: str, time: str, tie: Sequence[ColumnLike],
+                        sources: Sequence[tuple[Column, Column, str]]) -> DataFrame:
+    """Add, for each ``(is_source, value, name)``, the value of the latest source at or before each row.
+
+    Every row is both a probe and possibly a source: a RANGE frame on
+    ``time`` includes all rows of the same instant, so a source at a row's
+    own instant counts for it, and among sources the greatest ``(time, *tie)``
+    wins. All values share one sort, one bucket summary and one join, and
+    no probe rows are added.
+    """
+    order = F.struct(F.col(time).alias("t"), *[_col(c).alias(f"o{i}") for i, c in enumerate(tie)])
+    upto = (Window.partitionBy(*keys, bucket).orderBy(time)
+                  .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = df
+    for i, (is_source, value, _) in enumerate(sources):
+        rows = rows.withColumn(f"_src{i}", F.when(is_source, F.struct(value.alias("v"))))
+        rows = rows.withColumn(f"_ord{i}", F.when(is_source, order))
+    rows = rows.select("*", *[F.max_by(f"_src{i}", f"_ord{i}").over(upto).alias(f"_in{i}")
+                              for i in range(len(sources))])
+    summary = rows.groupBy(*keys, bucket).agg(
+        *[F.max_by(f"_src{i}", f"_ord{i}").alias(f"_last{i}") for i in range(len(sources))])
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, bucket, *[F.last(f"_last{i}", ignorenulls=True).over(before).alias(f"_before{i}")
+                                              for i in range(len(sources))])
+    out = rows.join(summary, on=[*keys, bucket], how="inner")
+    for i, (_, _, name) in enumerate(sources):
+        out = out.withColumn(name, F.coalesce(f"_in{i}", f"_before{i}")["v"])
+    drop = [f"_{p}{i}" for i in range(len(sources)) for p in ("src", "ord", "in", "before")]
+    return out.drop(*drop)

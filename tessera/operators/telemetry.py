@@ -176,29 +176,43 @@ def distinct_events(lines: DataFrame) -> DataFrame:
     return valid.groupBy(*EVENT_KEY).agg(F.min("folder_hour").alias("folder_hour"))
 
 
+def with_body_pairs(events: DataFrame) -> DataFrame:
+    """Add ``_keys`` and ``_values``: every key-value pair of the body, from one scan of the text.
+
+    The arrays come out of a one-row generator, which filters on fields
+    derived from them cannot be pushed below; so the scan runs once per
+    event even when later steps filter on body fields.
+    """
+    keys, values = logs.body_pairs(F.col("body_message"))
+    return events.select("*", F.inline(F.array(F.struct(keys.alias("_keys"), values.alias("_values")))))
+
+
+def body_value(key: str) -> Column:
+    """A body field from the ``_keys``/``_values`` arrays of ``with_body_pairs``."""
+    return logs.pair_value(F.col("_keys"), F.col("_values"), key)
+
+
 def parse_events(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Body fields as columns: the 13 silver columns, ``event_key`` and any ``extra`` body keys.
 
-    An extra key ``Kind`` becomes column ``kind`` (snake case of the key).
+    An extra key ``Kind`` becomes column ``kind``.
     """
-    body = F.col("body_message")
-    extras = [logs.body_field(body, key).alias(_snake(key)) for key in extra]
-    return events.select(
-        logs.body_field(body, "UserId").try_cast("bigint").alias("user_id"),
+    return with_body_pairs(events).select(
+        body_value("UserId").try_cast("bigint").alias("user_id"),
         logs.event_time(F.col("time_stamp")).alias("ts"),
         F.col("session_id"),
         logs.transaction_number(F.col("transaction_id")).alias("seq"),
-        logs.body_field(body, "Name").alias("event_name"),
-        logs.body_field(body, "Version").alias("version"),
-        logs.body_field(body, "Device").alias("device"),
-        logs.body_field(body, "Feature").alias("feature"),
-        logs.body_field(body, "Experiment").alias("experiment"),
-        logs.body_field(body, "Variant").alias("variant"),
-        logs.body_field(body, "InstallSource").alias("install_source"),
+        body_value("Name").alias("event_name"),
+        body_value("Version").alias("version"),
+        body_value("Device").alias("device"),
+        body_value("Feature").alias("feature"),
+        body_value("Experiment").alias("experiment"),
+        body_value("Variant").alias("variant"),
+        body_value("InstallSource").alias("install_source"),
         F.to_date("folder_hour").alias("p_ingest_date_utc"),
         F.hour("folder_hour").alias("p_ingest_hour_utc"),
         event_key(*[F.col(c) for c in EVENT_KEY]).alias("event_key"),
-        *extras,
+        *[body_value(key).alias(_snake(key)) for key in extra],
     )
 
 
@@ -245,12 +259,11 @@ def numbered_within(df: DataFrame, keys: list[str], bucket: str, order: list[Col
 
 def session_timeline(lines: DataFrame) -> DataFrame:
     """Each session's events numbered by time, then transaction id as a number, then body."""
-    events = distinct_events(lines).where(F.col("session_id") != "")
+    events = with_body_pairs(distinct_events(lines).where(F.col("session_id") != ""))
     rows = events.select(
         "session_id", logs.event_time(F.col("time_stamp")).alias("ts"),
         logs.transaction_number(F.col("transaction_id")).alias("transaction_id"),
-        logs.body_field(F.col("body_message"), "Name").alias("event_name"),
-        logs.body_field(F.col("body_message"), "UserId").try_cast("bigint").alias("user_id"),
+        body_value("Name").alias("event_name"), body_value("UserId").try_cast("bigint").alias("user_id"),
         "body_message").withColumn("_bucket", F.date_trunc("hour", "ts"))
     numbered = numbered_within(rows, ["session_id"], "_bucket",
                                [F.col("ts"), F.col("transaction_id"), F.col("body_message")], "step")

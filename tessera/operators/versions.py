@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.versions import version_key, version_parts
-from tessera.operators.sequences import with_latest_source, with_next, with_previous
+from tessera.operators.sequences import with_latest_source, with_latest_sources, with_previous
 from tessera.operators.telemetry import DEVICE_INFO, FEATURE_USED, ISSUE, NOTIFICATION, SOFTWARE_VERSION
 
 HISTORY_TYPE = T.ArrayType(T.StructType([
@@ -52,15 +52,21 @@ def version_history(report_rows: DataFrame) -> DataFrame:
     """One row per user: intervals [valid_from, valid_to) of consecutive equal versions, last open.
 
     A change, including a downgrade, opens a new interval (A, A, B, A gives
-    three). The array is sorted by valid_from and intervals never overlap.
+    three). Changes are found with a bucketed previous-report lookup; only
+    change rows are gathered per user, and each interval ends where the
+    next one in the sorted array starts. Intervals never overlap.
     """
     r = report_rows.select("user_id", "ts", "version").withColumn("_day", _day())
     r = with_previous(r, ["user_id"], "_day", [F.col("ts")], F.col("version"), "_prev_version")
     changes = r.where(F.col("_prev_version").isNull() | (F.col("_prev_version") != F.col("version")))
-    changes = with_next(changes, ["user_id"], "_day", [F.col("ts")], F.col("ts"), "valid_to")
-    interval = F.struct(F.col("ts").alias("valid_from"), F.col("valid_to"), F.col("version"))
-    return (changes.groupBy("user_id")
-                   .agg(F.array_sort(F.collect_list(interval)).alias("history")))
+    starts = (changes.groupBy("user_id")
+                     .agg(F.array_sort(F.collect_list(F.struct(F.col("ts").alias("valid_from"),
+                                                               F.col("version")))).alias("_starts")))
+    history = F.transform(F.col("_starts"), lambda x, i: F.struct(
+        x["valid_from"].alias("valid_from"),
+        F.try_element_at(F.col("_starts"), (i + 2).cast("int"))["valid_from"].alias("valid_to"),
+        x["version"].alias("version")))
+    return starts.select("user_id", history.alias("history"))
 
 
 def version_as_of(report_rows: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -81,38 +87,28 @@ def version_as_of(report_rows: DataFrame, lookups: DataFrame) -> DataFrame:
     return answered.unionByName(unknown)
 
 
-def in_effect(events: DataFrame, sources: DataFrame, value: Column, tie: list[Column], name: str) -> DataFrame:
-    """Add ``name`` to each event: ``value`` of the user's latest source row at or before it.
-
-    ``sources`` holds user_id, ts and seq plus what ``value`` and ``tie`` use;
-    at one instant the greatest (seq, *tie) wins, and sources at an event's
-    own instant count for it.
-    """
-    ties = [f"_tie{i}" for i in range(len(tie))]
-    probes = events.withColumn("_probe", F.lit(1))
-    src = sources.select("user_id", "ts", "seq", value.alias("_v"),
-                         *[t.alias(n) for t, n in zip(tie, ties)], F.lit(0).alias("_probe"))
-    both = probes.unionByName(src, allowMissingColumns=True).withColumn("_day", _day())
-    order = [F.col("ts"), F.col("_probe"), F.col("seq"), *[F.col(n) for n in ties]]
-    found = with_latest_source(both, ["user_id"], "_day", order, F.col("_probe") == 0, F.col("_v"), name)
-    return found.where(F.col("_probe") == 1).drop("_probe", "_v", "_day", *ties)
-
-
 def user_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
 
 
 def fact_version_daily(events: DataFrame) -> DataFrame:
-    """Events and sessions per day, user, version in effect and device in effect."""
-    ev = user_events(events).select("user_id", "ts", "seq", "session_id")
-    rep = reports(events)
-    dev_src = events.where(F.col("event_name").isin(SOFTWARE_VERSION, DEVICE_INFO) & F.col("user_id").isNotNull()
-                           & F.col("ts").isNotNull()).select("user_id", "ts", "seq", "device")
-    with_version = in_effect(ev, rep, F.col("version"), [version_key(F.col("version"))], "version")
-    with_device = in_effect(with_version, dev_src, F.col("device"), [F.col("device")], "device")
+    """Events and sessions per day, user, version in effect and device in effect.
+
+    The version is that of the user's latest report at or before the event;
+    the device that of the latest SoftwareVersion or DeviceInfo event. Both
+    come from one pass in which every event is a probe and a possible source.
+    """
+    ev = user_events(events).withColumn("_day", _day())
+    is_report = (F.col("event_name") == SOFTWARE_VERSION) & F.col("version").isNotNull()
+    is_device = F.col("event_name").isin(SOFTWARE_VERSION, DEVICE_INFO)
+    found = with_latest_sources(ev, ["user_id"], "_day", "ts",
+                                [F.col("seq"), version_key(F.col("version")), F.col("device")],
+                                [(is_report, F.col("version"), "_version_now"),
+                                 (is_device, F.col("device"), "_device_now")])
     session = F.when(F.col("session_id") != "", F.col("session_id"))
-    return (with_device.groupBy(F.to_date("ts").alias("event_date"), "user_id", "version", "device")
-                       .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(session).alias("sessions")))
+    return (found.groupBy(F.to_date("ts").alias("event_date"), "user_id", F.col("_version_now").alias("version"),
+                          F.col("_device_now").alias("device"))
+                 .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(session).alias("sessions")))
 
 
 def current_reports(events: DataFrame, at: dt.datetime) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import telemetry as tm
 from tessera.operators import versions as vs
 from tessera.plans import table_path
-from tessera.plans.telemetry import events, histories_from, lines, merges, silver_job
-from tessera.plans.telemetry.specs import FACT_VERSION_DAILY, HISTORY, SILVER
+from tessera.plans.telemetry import events, lines, merges
+from tessera.plans.telemetry.specs import FACT_VERSION_DAILY, HISTORY
 from tessera.session import lake_root, use_utc
 from tessera.sources import tables
 
@@ -35,14 +35,17 @@ def _loc(spark: SparkSession, source_dir: str, spec: tables.TableSpec) -> str:
 def version_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every user with reports into the gold history table and return it.
 
-    Silver is brought up to date first; users whose reports changed get
-    their whole history rebuilt, and only their buckets are rewritten.
+    Users with reports get their whole history rebuilt from all their
+    reports; only the user buckets holding them are rewritten.
     """
-    silver_loc = _loc(spark, source_dir, SILVER)
-    silver_job(spark, lines(spark, source_dir), silver_loc, "all")
-    silver = tables.read_table(spark, SILVER, silver_loc)
+    use_utc(spark)
+    events = tm.silver_events(lines(spark, source_dir))
     history_loc = _loc(spark, source_dir, HISTORY)
-    merges.merge_histories(spark, vs.reports(silver).select("user_id"), histories_from(silver), history_loc)
+
+    def build(users: DataFrame) -> DataFrame:
+        return vs.version_history(vs.reports(events.join(users, on="user_id", how="left_semi")))
+
+    merges.merge_histories(spark, vs.reports(events).select("user_id"), build, history_loc)
     return tables.read_table(spark, HISTORY, history_loc).select("user_id", "history")
 
 
