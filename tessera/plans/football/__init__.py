@@ -60,6 +60,11 @@ def latest_responses_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return api.latest_usable_summary(landed)
 
 
+def unusable_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored answers that cannot be used (cut off, not an object, or no entity), with the reason."""
+    return api.unusable_answers(_responses(spark, source_dir))
+
+
 def competition_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Competition ids whose rosters must be loaded."""
     comps = fb.flatten_competitions(_newest(spark, source_dir, api.COMPETITIONS))
