@@ -148,6 +148,17 @@ def assemble_membership(answers: DataFrame) -> DataFrame:
         s["winner"].alias("season_winner"))
 
 
+def keep_requested_competition(rows: DataFrame) -> DataFrame:
+    """Membership rows whose competition is the one the roster was requested for."""
+    return rows.where(F.col("competition_id") == F.col("request_key"))
+
+
+def stamp_load_time(df: DataFrame, at=None) -> DataFrame:
+    """Add etl_timestamp_utc: the given instant, or the query's start time (one value for all rows)."""
+    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    return df.withColumn("etl_timestamp_utc", stamp)
+
+
 def competition_ids(competitions: DataFrame) -> DataFrame:
     """Distinct non-null competition ids of the flattened listing."""
     return (competitions.select("competition_id").where(F.col("competition_id").isNotNull()).distinct())

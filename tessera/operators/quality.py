@@ -54,6 +54,17 @@ def check_rules(df: DataFrame, rules: Sequence[tuple[str, Column]], name: str =
     return with_rule_violations(df, rules, name).where(F.size(name) > 0)
 
 
+def select_probe_rows(df: DataFrame, probes: Sequence[dict[str, object]]) -> DataFrame:
+    """Rows matching any probe; a probe is a dict of column -> value, all of which must hold."""
+    cond = F.lit(False)
+    for probe in probes:
+        match = F.lit(True)
+        for col, value in probe.items():
+            match = match & (F.col(col) == F.lit(value))
+        cond = cond | match
+    return df.where(cond)
+
+
 def check_row_count(actual: DataFrame, expected: DataFrame) -> DataFrame:
     """One row when the two frames differ in row count, else none."""
     a = actual.agg(F.count(F.lit(1)).alias("actual_rows"))

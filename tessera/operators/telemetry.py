@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import logs
+from tessera.sources.tables import path_exists
 
 # The six fields of a log line, all text, plus the file it was read from.
 LINE_SCHEMA = T.StructType([
@@ -62,19 +63,13 @@ def read_hourly_logs(spark: SparkSession, root: str, hours: list[dt.datetime]) -
     reader = (spark.read.schema(TSV_SCHEMA).option("sep", "\t").option("quote", "\u0000")
                    .option("escape", "\u0000").option("ignoreMissingFiles", True)
                    .option("pathGlobFilter", "*.tsv"))
-    existing = [p for p in paths if _folder_exists(spark, p)]
+    existing = [p for p in paths if path_exists(spark, p)]
     if not existing:
         return spark.createDataFrame([], LINE_SCHEMA)
     df = reader.csv(existing)
     return df.select(F.col("_metadata.file_path").alias("file_path"), *TSV_SCHEMA.fieldNames())
 
 
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def with_folder(lines: DataFrame) -> DataFrame:
     """Add the folder's date, hour and start instant from file_path."""
     path = F.col("file_path")
@@ -270,6 +265,12 @@ def session_timeline(lines: DataFrame) -> DataFrame:
     return numbered.select("session_id", "step", "ts", "transaction_id", "event_name", "user_id")
 
 
+def filter_events(events: DataFrame, names: list[str] | tuple[str, ...] = (SOFTWARE_VERSION, DEVICE_INFO,
+                                                                          NOTIFICATION)) -> DataFrame:
+    """Silver events of the given event names (by default the version, device and notice events)."""
+    return events.where(F.col("event_name").isin(list(names)))
+
+
 def rollup_old_events(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Events before ``cutoff`` become daily counts; newer events and version reports keep detail."""
     cut = F.lit(cutoff).cast("timestamp")

@@ -74,7 +74,7 @@ def competition_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw ingests
 
 def _probe_check(df: DataFrame, column: str, probes: Sequence[int], what: str) -> None:
-    found = df.where(F.col(column).isin(list(probes))).select(column).distinct()
+    found = quality.select_probe_rows(df, [{column: p} for p in probes]).select(column).distinct()
     expected = df.sparkSession.createDataFrame([(p,) for p in probes], f"{column} bigint")
     missing = expected.join(found, on=column, how="left_anti")
     quality.fail_if_any(missing, f"{what}: probe rows missing")
@@ -343,18 +343,12 @@ def _bucketed(df: DataFrame) -> DataFrame:
 
 
 def merge_teams(spark: SparkSession, changes: DataFrame, location: str) -> None:
-    """Merge changed team rows into the table at ``location``; the newest row per team wins."""
+    """Merge changed team rows into the table at ``location``; the newest row per team wins.
+
+    Only the team buckets that receive changes are rewritten.
+    """
     incoming = _bucketed(changes.select("team_id", "team_name", "team_last_updated", "fetched_at"))
-    touched = incoming.select("team_bucket").distinct()
-    current = tables.read_table(spark, TEAM_UPSERT, location).join(touched, on="team_bucket", how="left_semi")
-    merged = tables.newest_per_key(current.unionByName(incoming), ["team_id"], _upsert_order())
-    # the merged buckets are computed from the current files, so stage them before overwriting
-    staging = f"{location}_staging_{run_id()}"
-    TEAM_UPSERT.conform(merged).write.mode("errorifexists").partitionBy("team_bucket").parquet(staging)
-    try:
-        tables.write_slice(tables.read_table(spark, TEAM_UPSERT, staging), TEAM_UPSERT, location)
-    finally:
-        tables.delete_own_folder(spark, staging)
+    tables.upsert(spark, TEAM_UPSERT, location, incoming, ["team_id"], _upsert_order())
 
 
 # ---------------------------------------------------------------- maintenance

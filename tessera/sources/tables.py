@@ -230,6 +230,47 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def upsert(spark: SparkSession, spec: TableSpec, location: str, changes: DataFrame, keys: Sequence[str],
+           order: Sequence[Column]) -> None:
+    """Merge ``changes`` into the table: per key the row greatest in ``order`` wins.
+
+    Only the partitions that receive changes are read and rewritten (staged
+    first, since they are read from the table itself). Applying the same
+    changes twice gives the same table.
+    """
+    incoming = spec.conform(changes)
+    parts = list(spec.partition_by)
+    if not path_exists(spark, location):
+        replace_partitions(spark, newest_per_key(incoming, keys, order), spec, location)
+        return
+    touched = incoming.select(*parts).distinct()
+    current = read_table(spark, spec, location).join(touched, on=parts, how="left_semi")
+    merged = newest_per_key(current.unionByName(incoming), keys, order)
+    staging = f"{location.rstrip('/')}_upsert_{run_id()}"
+    merged.write.mode("errorifexists").parquet(f"{staging}/rows")
+    touched.write.mode("errorifexists").parquet(f"{staging}/keys")
+    try:
+        replace_partitions(spark, spark.read.schema(spec.schema).parquet(f"{staging}/rows"), spec, location,
+                           keys=spark.read.parquet(f"{staging}/keys"))
+    finally:
+        delete_own_folder(spark, staging)
+
+
+def materialize_model(df: DataFrame, name: str, kind: str = "view", location: str | None = None) -> DataFrame:
+    """Publish a query under ``name``: a temporary view, or a Parquet table at ``location``."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        if location is None:
+            raise ValueError("a table needs a location")
+        df.write.mode("overwrite").parquet(location)
+        published = df.sparkSession.read.parquet(location)
+        published.createOrReplaceTempView(name)
+        return published
+    raise ValueError(f"unknown model kind {kind!r}")
+
+
 def changed_rows(snapshot: DataFrame, current: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
     """Current rows whose (keys, compare) values are absent from the snapshot, null-safely.
 
