@@ -19,7 +19,7 @@ from tessera.operators import versions as vs
 from tessera.plans import table_path
 from tessera.plans.telemetry import merges
 from tessera.plans.telemetry.specs import BRONZE, HISTORY, SILVER
-from tessera.session import lake_root, use_utc
+from tessera.session import lake_root, materialize, use_utc
 from tessera.sources import tables
 
 UTC = dt.timezone.utc
@@ -165,8 +165,8 @@ def telemetry_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def events(spark: SparkSession, source_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Silver events computed on the fly from the delivered lines (no table written)."""
-    return tm.silver_events(lines(spark, source_dir), extra=extra)
+    """Silver events parsed from the delivered lines once and checkpointed for the query's branches."""
+    return materialize(tm.silver_events(lines(spark, source_dir), extra=extra))
 
 
 def silver_hourly_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:

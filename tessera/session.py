@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # All jobs compute calendar days and hours in UTC, whatever the cluster default.
 UTC = "UTC"
@@ -62,6 +62,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    it is not recomputed per branch; a lost executor re-reads the files
+    instead of recomputing the whole lineage.
+    """
+    spark = df.sparkSession
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def run_id() -> str:
     """A fresh identifier for folders a single run creates."""
     return uuid.uuid4().hex[:16]
