@@ -139,8 +139,8 @@ def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, loca
         return
     empty = keys.select(*spec.partition_by).distinct().join(
         data.select(*spec.partition_by).distinct(), on=list(spec.partition_by), how="left_anti")
-    # Only the handful of emptied partition values reach the driver, never rows.
-    emptied = empty.limit(10_000).collect()
+    # Only partition values reach the driver (one per emptied partition), never rows.
+    emptied = empty.collect()
     if not emptied:
         return
     name = ensure_table(spark, spec, location)
