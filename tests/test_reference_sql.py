@@ -99,3 +99,15 @@ def test_session_quantiles_are_observed_lengths(spark, small):
             assert r[col] in values
             rank = values.index(r[col])
             assert abs(rank - q * (len(values) - 1)) <= max(1, 0.01 * len(values)) + 1
+
+
+RAW = [("raw_competitions_rows", football.raw_competitions_job),
+       ("raw_teams_rows", football.raw_teams_job),
+       ("raw_competitions_teams_rows", football.raw_competitions_teams_job)]
+
+
+@pytest.mark.parametrize("name,job", RAW, ids=[r[0] for r in RAW])
+def test_raw_tables_match_reference_sql_apart_from_load_time(spark, small, con, name, job):
+    table = job(spark, small)
+    assert table.select("etl_timestamp_utc").distinct().count() == 1
+    assert compare_with_sql(table.drop("etl_timestamp_utc"), con, reference_sql(football.__file__, name)) == ""
