@@ -66,7 +66,9 @@ def write_bronze(spark: SparkSession, rows: DataFrame, location: str) -> None:
 def bronze_hour_job(spark: SparkSession, source_dir: str, hour: dt.datetime = HOUR) -> DataFrame:
     """Load one hour folder into bronze, replacing only that hour; an empty hour gets a marker row."""
     location = _loc(spark, source_dir, BRONZE)
-    rows = bronze_rows(spark, lines(spark, source_dir), hour, hour)
+    # a plain substring test on the path reaches the Parquet scan; the exact folder test follows
+    candidates = lines(spark, source_dir).where(F.col("file_path").contains(f"/{hour:%Y/%m/%d/%H}/"))
+    rows = bronze_rows(spark, candidates, hour, hour)
     write_bronze(spark, rows, location)
     return (tables.read_table(spark, BRONZE, location)
                   .where(tables.slice_filter("hour_slice", date=hour.date(), hour=hour.hour)))
