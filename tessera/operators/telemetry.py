@@ -49,6 +49,9 @@ SILVER_COLUMNS = ["user_id", "ts", "session_id", "seq", "event_name", "version",
                   "experiment", "variant", "install_source", "p_ingest_date_utc", "p_ingest_hour_utc"]
 EVENT_KEY = ["session_id", "transaction_id", "time_stamp", "body_message"]
 
+# Body keys stored in silver beyond its 13 published columns, for notice and issue analytics.
+STORED_EXTRA = ("Kind", "TargetVersion", "Severity")
+
 SOFTWARE_VERSION, DEVICE_INFO, NOTIFICATION = "SoftwareVersion", "DeviceInfo", "Notification"
 FEATURE_USED, ISSUE = "FeatureUsed", "Issue"
 
@@ -216,7 +219,13 @@ def _snake(key: str) -> str:
 
 
 def silver_events(lines: DataFrame, with_key: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed, deduplicated events with the 13 silver columns (``event_key`` on request)."""
+    """Parsed, deduplicated events with the 13 silver columns.
+
+    ``with_key`` gives the stored form: ``event_key`` plus the notice and
+    issue fields kept in the silver table.
+    """
+    if with_key:
+        extra = tuple(dict.fromkeys((*extra, *STORED_EXTRA)))
     events = parse_events(distinct_events(lines), extra)
     return events if with_key else events.drop("event_key")
 

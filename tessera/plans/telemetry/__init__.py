@@ -166,6 +166,15 @@ def telemetry_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, SILVER, location).select(*tm.SILVER_COLUMNS)
 
 
+def stored_events(spark: SparkSession, silver_location: str) -> DataFrame:
+    """Events from a silver table written by ``silver_job``, for the version analytics.
+
+    On a cluster, build silver once and run the analytics of
+    ``tessera.operators.versions`` on this frame instead of re-parsing lines.
+    """
+    return tables.read_table(spark, SILVER, silver_location).drop("event_key")
+
+
 def events(spark: SparkSession, source_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Silver events parsed from the delivered lines once and checkpointed for the query's branches."""
     return materialize(tm.silver_events(lines(spark, source_dir), extra=extra))

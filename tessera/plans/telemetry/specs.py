@@ -30,12 +30,16 @@ SILVER = TableSpec(
         T.StructField("event_name", T.StringType()), T.StructField("version", T.StringType()),
         T.StructField("device", T.StringType()), T.StructField("feature", T.StringType()),
         T.StructField("experiment", T.StringType()), T.StructField("variant", T.StringType()),
-        T.StructField("install_source", T.StringType()), T.StructField("event_key", T.StringType()),
+        T.StructField("install_source", T.StringType()), T.StructField("kind", T.StringType()),
+        T.StructField("target_version", T.StringType()), T.StructField("severity", T.StringType()),
+        T.StructField("event_key", T.StringType()),
         T.StructField("p_ingest_date_utc", T.DateType()), T.StructField("p_ingest_hour_utc", T.IntegerType()),
     ]),
     partition_by=PARTITIONS,
     comment="One row per event, deduplicated, in its earliest delivery hour",
     comments={"event_key": "hash of session, transaction, time text and body identifying the event",
+              "kind": "notice kind of Notification events", "target_version": "version an upgrade notice offers",
+              "severity": "severity of Issue events",
               "seq": "position of the event in its session"},
 )
 

@@ -111,3 +111,15 @@ def test_raw_tables_match_reference_sql_apart_from_load_time(spark, small, con,
     table = job(spark, small)
     assert table.select("etl_timestamp_utc").distinct().count() == 1
     assert compare_with_sql(table.drop("etl_timestamp_utc"), con, reference_sql(football.__file__, name)) == ""
+
+
+def test_analytics_on_stored_silver_equal_those_on_lines(spark, small, scratch):
+    from tessera.operators import versions as vs
+    from tessera.testing import normalized_rows
+
+    location = f"{scratch}/silver"
+    telemetry.silver_job(spark, telemetry.lines(spark, small), location)
+    stored = telemetry.stored_events(spark, location)
+    direct = telemetry.events(spark, small, ("Kind", "TargetVersion", "Severity"))
+    for build in (lambda e: vs.notification_status(e, 72), vs.issues_per_version, vs.player_dimension):
+        assert normalized_rows(build(stored).collect()) == normalized_rows(build(direct).collect())
