@@ -150,3 +150,20 @@ def test_read_hourly_logs_skips_missing_folders(spark, scratch):
     assert len(rows) == 1 and rows[0]["body_message"].endswith('"quoted" }')
     assert rows[0]["file_path"].endswith("2024/03/01/05/a.tsv")
     assert tm.read_hourly_logs(spark, f"{scratch}/logs", [dt.datetime(2024, 3, 2, 0)]).count() == 0
+
+
+def test_backfill_resumes_without_duplicating_hours(spark, small):
+    from tessera.plans import telemetry
+    from tessera.plans.telemetry.specs import BRONZE
+
+    start = dt.datetime(2024, 3, 1, 0, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2024, 3, 2, 23, tzinfo=dt.timezone.utc)
+    first = telemetry.bronze_backfill_job(spark, small, start, end, days_per_step=1)
+    counts = first.groupBy("p_ingest_date_utc", "p_ingest_hour_utc").count().collect()
+    again = telemetry.bronze_backfill_job(spark, small, start, end, days_per_step=1)
+    assert sorted(map(tuple, again.groupBy("p_ingest_date_utc", "p_ingest_hour_utc").count().collect())) == \
+        sorted(map(tuple, counts))
+    assert {r["p_ingest_hour_utc"] for r in first.collect()} == set(range(24))
+    markers = first.where(F.col("category") == "EMPTY_HOUR")
+    assert markers.groupBy("p_ingest_date_utc", "p_ingest_hour_utc").count().where("count > 1").count() == 0
+    assert BRONZE.columns == first.columns
