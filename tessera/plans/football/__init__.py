@@ -19,7 +19,7 @@ from tessera.operators import quality
 from tessera.plans import table_path
 from tessera.plans.football.specs import (COMPETITION_DIM, FACT, LANDING, RAW_COMPETITIONS,
                                           RAW_COMPETITIONS_TEAMS, RAW_TEAMS, TEAM_DIM, TEAM_UPSERT)
-from tessera.session import lake_root, run_id, use_utc
+from tessera.session import lake_root, materialize, run_id, use_utc
 from tessera.sources import api, tables
 
 # Ids checked after each raw load: the ingest fails when any is missing.
@@ -128,6 +128,8 @@ def raw_competitions_teams_job(spark: SparkSession, source_dir: str, at: dt.date
     rows = fb.assemble_membership(rosters).withColumn("etl_timestamp_utc", F.lit(at).cast("timestamp"))
     rows = RAW_COMPETITIONS_TEAMS.conform(rows)
     _column_check(spark, rows, RAW_COMPETITIONS_TEAMS)
+    # the rows feed the range check, the write and the emptied-partition check: parse the answers once
+    rows = materialize(rows)
     loaded = rosters.select(api.parsed(F.col("body"), api.ROSTERS)["competition"]["id"].alias("competition_id")) \
                     .where(F.col("competition_id").isNotNull())
     location = _loc(spark, source_dir, RAW_COMPETITIONS_TEAMS)

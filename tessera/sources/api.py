@@ -93,20 +93,30 @@ def is_json_object(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
+# Top-level shape of any answer: enough to tell which entity it holds, parsed once.
+_SHAPE = T.StructType([
+    T.StructField("competitions", T.ArrayType(T.StringType())),
+    T.StructField("teams", T.ArrayType(T.StringType())),
+    T.StructField("competition", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("_corrupt", T.StringType()),
+])
+
+
 def is_usable(endpoint: Column, body: Column) -> Column:
     """An answer is usable when it is a JSON object holding its endpoint's entity.
 
     competitions: a competitions array; teams: a teams array;
     competitions_teams: a competition object and a teams array (may be empty).
-    Error objects and cut-off bodies are not usable.
+    Error objects and cut-off bodies are not usable. One parse of the top
+    level decides: a body that is not exactly one JSON object is reported in
+    the corrupt-record field.
     """
-    comps = F.from_json(body, "competitions array<string>")["competitions"]
-    teams = F.from_json(body, "teams array<string>")["teams"]
-    comp_obj = F.from_json(body, "competition map<string,string>")["competition"]
-    return F.coalesce(is_json_object(body) & (
-        ((endpoint == COMPETITIONS) & comps.isNotNull())
-        | ((endpoint == TEAMS) & teams.isNotNull())
-        | ((endpoint == ROSTERS) & comp_obj.isNotNull() & teams.isNotNull())), F.lit(False))
+    shape = F.from_json(body, _SHAPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    whole = shape.isNotNull() & shape["_corrupt"].isNull()
+    return F.coalesce(whole & (
+        ((endpoint == COMPETITIONS) & shape["competitions"].isNotNull())
+        | ((endpoint == TEAMS) & shape["teams"].isNotNull())
+        | ((endpoint == ROSTERS) & shape["competition"].isNotNull() & shape["teams"].isNotNull())), F.lit(False))
 
 
 def with_usable(responses: DataFrame) -> DataFrame:
