@@ -195,19 +195,27 @@ def rollup_old_events(spark: SparkSession, source_dir: str, cutoff: dt.datetime
 # ---------------------------------------------------------------- erasure and gold merges
 
 def erase_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Remove erased users from silver, and from bronze and the gold history where those exist."""
+    """Remove every row of users who asked to be erased from bronze, silver and the gold history.
+
+    The job keeps its own copies of the three tables, built from the
+    delivered lines, so it never races the shared tables of other jobs.
+    Only partitions that held erased users are rewritten; repeated or
+    unknown requests change nothing. Returns silver's 13 columns.
+    """
     use_utc(spark)
     erased = spark.read.parquet(table_path(source_dir, "erasure_requests")).select("user_id")
+    source = lines(spark, source_dir)
     silver_loc = _loc(spark, source_dir, SILVER, "erasure")
-    silver_job(spark, lines(spark, source_dir), silver_loc, "all")
+    bronze_loc = _loc(spark, source_dir, BRONZE, "erasure")
+    history_loc = _loc(spark, source_dir, HISTORY, "erasure")
+    silver_job(spark, source, silver_loc, "all")
+    write_bronze(spark, tm.telemetry_bronze(source), bronze_loc)
+    silver = tables.read_table(spark, SILVER, silver_loc)
+    merges.merge_histories(spark, vs.reports(silver).select("user_id"), histories_from(silver), history_loc)
+    user_in_body = logs.body_field(F.col("body_message"), "UserId").try_cast("bigint")
+    merges.erase_from_table(spark, BRONZE, bronze_loc, user_in_body, erased)
     merges.erase_from_table(spark, SILVER, silver_loc, F.col("user_id"), erased)
-    bronze_loc = _loc(spark, source_dir, BRONZE)
-    if tables.path_exists(spark, bronze_loc):
-        user_in_body = logs.body_field(F.col("body_message"), "UserId").try_cast("bigint")
-        merges.erase_from_table(spark, BRONZE, bronze_loc, user_in_body, erased)
-    history_loc = _loc(spark, source_dir, HISTORY)
-    if tables.path_exists(spark, history_loc):
-        merges.erase_from_table(spark, HISTORY, history_loc, F.col("user_id"), erased)
+    merges.erase_from_table(spark, HISTORY, history_loc, F.col("user_id"), erased)
     return tables.read_table(spark, SILVER, silver_loc).select(*tm.SILVER_COLUMNS)
 
 

@@ -167,3 +167,20 @@ def test_backfill_resumes_without_duplicating_hours(spark, small):
     markers = first.where(F.col("category") == "EMPTY_HOUR")
     assert markers.groupBy("p_ingest_date_utc", "p_ingest_hour_utc").count().where("count > 1").count() == 0
     assert BRONZE.columns == first.columns
+
+
+def test_erasure_reaches_bronze_and_gold(spark, small):
+    from tessera.functions import logs
+    from tessera.plans import telemetry
+    from tessera.plans.telemetry.specs import BRONZE, HISTORY
+    from tessera.session import lake_root
+
+    telemetry.erase_users_job(spark, small)
+    erased = {r["user_id"] for r in spark.read.parquet(f"{small}/erasure_requests.parquet").collect()}
+    root = f"{lake_root(spark, small)}/erasure/telemetry"
+    bronze = tables.read_table(spark, BRONZE, f"{root}/bronze_log_lines")
+    users = bronze.select(logs.body_field(F.col("body_message"), "UserId").try_cast("bigint").alias("u"))
+    assert users.where(F.col("u").isin(list(erased))).count() == 0
+    assert bronze.count() > 0
+    gold = tables.read_table(spark, HISTORY, f"{root}/gold_version_history")
+    assert gold.where(F.col("user_id").isin(list(erased))).count() == 0 and gold.count() > 0
