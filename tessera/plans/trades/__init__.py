@@ -126,6 +126,11 @@ def input_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.input_violations(_trades(spark, source_dir))
 
 
+def quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invalid rows per day and rule, for the daily load report."""
+    return ops.quarantine_report(_trades(spark, source_dir))
+
+
 def first_flip_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-flip totals without publishing (the flagship query)."""
     return ops.day_trades_first_flip(_trades(spark, source_dir))
