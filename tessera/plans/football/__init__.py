@@ -233,31 +233,33 @@ def _fact_checks(staged: DataFrame) -> None:
     quality.fail_if_any(fb.fact_violations(staged), "participation fact rule violations", SAMPLE_ROWS)
 
 
-def participation_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def participation_fact_job(spark: SparkSession, source_dir: str, fact: DataFrame | None = None) -> DataFrame:
     """Build, check and publish the 15-column fact; any violation fails the run.
 
     On failure the error shows up to 20 offending rows and the published
-    table keeps its previous rows.
+    table keeps its previous rows. ``fact`` may pass rows already built.
     """
     location = _loc(spark, source_dir, FACT)
     tables.ensure_table(spark, FACT, location)
-    return tables.stage_check_publish(spark, _fact(spark, source_dir), FACT, location, _fact_checks,
-                                      lake_root(spark, source_dir))
+    rows = fact if fact is not None else _fact(spark, source_dir)
+    return tables.stage_check_publish(spark, rows, FACT, location, _fact_checks, lake_root(spark, source_dir))
 
 
 def participation_fact_candidate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the fact job; when a check fails, keep the published table and return the checked candidate.
 
-    The candidate rows are exactly what the job would publish; the failure
-    and its sample are written to a report table next to the fact.
+    The candidate rows are exactly what the job would publish (built once
+    and checkpointed); the failure and its sample are written to a report
+    table next to the fact.
     """
+    fact = materialize(_fact(spark, source_dir))
     try:
-        return participation_fact_job(spark, source_dir)
+        return participation_fact_job(spark, source_dir, fact)
     except quality.QualityError as err:
         lake = lake_root(spark, source_dir)
         spark.createDataFrame([(str(err),)], "failure string").write.mode("overwrite") \
              .parquet(f"{lake}/football/reports/fact_check_failure")
-        return _fact(spark, source_dir)
+        return fact
 
 
 # ---------------------------------------------------------------- history and checks
