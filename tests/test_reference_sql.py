@@ -28,6 +28,8 @@ QUERIES = [
     (football, "changed_teams", football.changed_teams),
     (football, "upsert_teams", football.upsert_teams_job),
     (football, "compact_landing_table", football.compact_landing_job),
+    (football, "fact_violation_sample", football.fact_violation_sample),
+    (football, "unusable_api_responses", football.unusable_responses),
     (telemetry, "telemetry_bronze_hour", telemetry.bronze_hour_job),
     (telemetry, "telemetry_bronze_backfill", telemetry.bronze_backfill_job),
     (telemetry, "bronze_slice_read", telemetry.bronze_slice_read),
