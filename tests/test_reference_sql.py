@@ -125,3 +125,19 @@ def test_analytics_on_stored_silver_equal_those_on_lines(spark, small, scratch):
     direct = telemetry.events(spark, small, ("Kind", "TargetVersion", "Severity"))
     for build in (lambda e: vs.notification_status(e, 72), vs.issues_per_version, vs.player_dimension):
         assert normalized_rows(build(stored).collect()) == normalized_rows(build(direct).collect())
+
+
+def test_silver_from_slices_in_reverse_order_equals_one_pass(spark, small, con, scratch):
+    import datetime as dt
+
+    from tessera.operators import telemetry as tm
+    from tessera.plans.telemetry.specs import SILVER
+    from tessera.sources import tables
+
+    location = f"{scratch}/silver_slices"
+    source = telemetry.lines(spark, small)
+    for start, end in ((dt.date(2024, 3, 20), dt.date(2024, 3, 31)), (dt.date(2024, 3, 10), dt.date(2024, 3, 19)),
+                       (dt.date(2024, 3, 1), dt.date(2024, 3, 9))):
+        telemetry.silver_job(spark, source, location, "date_range", start=start, end=end)
+    stored = tables.read_table(spark, SILVER, location).select(*tm.SILVER_COLUMNS)
+    assert compare_with_sql(stored, con, reference_sql(telemetry.__file__, "telemetry_silver")) == ""
