@@ -261,14 +261,20 @@ def numbered_within(df: DataFrame, keys: list[str], bucket: str, order: list[Col
                 .drop("_rn", "_off"))
 
 
-def session_timeline(lines: DataFrame) -> DataFrame:
-    """Each session's events numbered by time, then transaction id as a number, then body."""
+def session_timeline(lines: DataFrame, prepare=None) -> DataFrame:
+    """Each session's events numbered by time, then transaction id as a number, then body.
+
+    ``prepare`` may materialize the parsed events (for example with a
+    checkpoint) before they feed both the numbering and its bucket offsets.
+    """
     events = with_body_pairs(distinct_events(lines).where(F.col("session_id") != ""))
     rows = events.select(
         "session_id", logs.event_time(F.col("time_stamp")).alias("ts"),
         logs.transaction_number(F.col("transaction_id")).alias("transaction_id"),
         body_value("Name").alias("event_name"), body_value("UserId").try_cast("bigint").alias("user_id"),
         "body_message").withColumn("_bucket", F.date_trunc("hour", "ts"))
+    if prepare is not None:
+        rows = prepare(rows)
     numbered = numbered_within(rows, ["session_id"], "_bucket",
                                [F.col("ts"), F.col("transaction_id"), F.col("body_message")], "step")
     return numbered.select("session_id", "step", "ts", "transaction_id", "event_name", "user_id")

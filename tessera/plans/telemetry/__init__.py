@@ -185,7 +185,7 @@ def silver_hourly_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def session_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tm.session_timeline(lines(spark, source_dir))
+    return tm.session_timeline(lines(spark, source_dir), prepare=materialize)
 
 
 def rollup_old_events(spark: SparkSession, source_dir: str, cutoff: dt.datetime = ROLLUP_CUTOFF) -> DataFrame:
