@@ -58,8 +58,9 @@ class ChunkEncoder:
         known = self._known.__getitem__
         return [b"".join(map(known, chunks)) for chunks in split]
 
-    def _learn(self, chunks: set[str]) -> None:
-        known, plain, other = self._known, {}, []
+    def split_plain(self, chunks: set[str]) -> tuple[dict[str, list[str]], list[str]]:
+        """Words of the chunks that can be looked up word by word, and the other chunks."""
+        plain, other = {}, []
         for chunk in chunks:
             if chunk.isascii() and chunk.isalpha():
                 plain[chunk] = (chunk.lower(),)
@@ -67,6 +68,15 @@ class ChunkEncoder:
                 plain[chunk] = _WORDS.findall(chunk.lower())
             else:
                 other.append(chunk)
+        return plain, other
+
+    def count_words(self, words: list[str]) -> list[int]:
+        """Token counts of single words as ``split_plain`` gives them, or of their beginnings."""
+        return np.bincount(self._merge(words).word_ids, minlength=len(words)).tolist() if words else []
+
+    def _learn(self, chunks: set[str]) -> None:
+        known = self._known
+        plain, other = self.split_plain(chunks)
         words = list(set(chain.from_iterable(plain.values())).difference(known))
         if words:
             known.update(zip(words, self._encode_words(words)))
@@ -75,10 +85,13 @@ class ChunkEncoder:
         for chunk, found in zip(other, self._library.encode_batch(other, add_special_tokens=False)):
             known[chunk] = np.array(found.ids, "<u4").tobytes()
 
+    def _merge(self, words: list[str]):
+        ready = [w if w.isascii() else w.encode().decode("latin-1").translate(_BYTE_LETTERS) for w in words]
+        return self._merges.encode(ready, is_pretokenized=True, add_special_tokens=False)
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Merge many single words in one call and cut the ids at word borders."""
-        ready = [w if w.isascii() else w.encode().decode("latin-1").translate(_BYTE_LETTERS) for w in words]
-        found = self._merges.encode(ready, is_pretokenized=True, add_special_tokens=False)
+        found = self._merge(words)
         ids = np.array(found.ids, "<u4").tobytes()
         first = np.flatnonzero(np.diff(np.array(found.word_ids), prepend=-1)) * 4
         ends = [*first[1:].tolist(), len(ids)]
