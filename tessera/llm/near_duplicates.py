@@ -155,7 +155,10 @@ def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """The pairs (a, b) of text keys whose weighted Jaccard similarity is at least SIMILARITY."""
+    """The pairs (a, b) of text keys that are at least SIMILARITY alike, weighted or unweighted.
+
+    The unweighted similarity counts too, so that rare words in a few edits cannot part copies.
+    """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     chosen = materialize(texts.join(ids, "key", "left_semi").dropDuplicates(["key"]))
     side = lambda k: chosen.select(F.col("key").alias(k), F.col("words").alias(f"{k}_words"))
@@ -168,7 +171,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
                 u, v = _weights(h, n, idf), _weights(g, m, idf)
                 _, i, j = np.intersect1d(h, g, assume_unique=True, return_indices=True)
                 common = float(np.minimum(u[i], v[j]).sum())
-                alike.append(common >= SIMILARITY * (float(u.sum()) + float(v.sum()) - common))
+                weighted = common / max(float(u.sum()) + float(v.sum()) - common, 1e-9)
+                alike.append(max(weighted, len(i) / max(1, len(h) + len(g) - len(i))) >= SIMILARITY)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
