@@ -22,8 +22,10 @@ from tessera.session import checkpoint_root, materialize, run_id
 
 SECRET_WORDS = r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
 TITLES = r"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme)\b\.? "
+PASSWORD = SECRET_WORDS + r"[^\s\"']{6,}"
+NAME = TITLES + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 PATTERN = "|".join([
-    SECRET_WORDS + r"[^\s\"']{6,}",
+    PASSWORD,
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
@@ -32,7 +34,7 @@ PATTERN = "|".join([
     r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[A-Za-z0-9_-]{24,}+",
-    TITLES + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    NAME,
 ])
 # What stays in front of a replaced value and behind it.
 KEPT_BEFORE = rf"^(?:{SECRET_WORDS}|{TITLES}|\+\d{{1,2}}(?=[ .(-]))"
@@ -96,7 +98,9 @@ def surrogate(match: Column, key: str, draw: Column) -> Column:
 
 
 def _matches(text: str) -> Column:
-    return F.regexp_extract_all(F.col(text), F.lit(PATTERN), F.lit(0))
+    """All matches of PATTERN; texts without digits and @ can only match two of its parts."""
+    found = lambda pattern: F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
+    return F.when(F.col(text).rlike("[0-9@]"), found(PATTERN)).otherwise(found(f"{PASSWORD}|{NAME}"))
 
 
 def repeated_draws(mentions: DataFrame, key: str) -> DataFrame:
