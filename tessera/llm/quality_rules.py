@@ -22,7 +22,8 @@ FALSE_REJECTIONS = 0.02  # largest share of a stratum's good documents that may
 ERROR_RATE = 0.05  # chance that any stratum's cutoff breaks that limit
 CUTOFFS = [round(2.0 - 0.05 * i, 2) for i in range(40)]  # from lenient to strict
 
-FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+USED = (*FEATURES, "n_lines", "n_marks")
 
 
 def base_failed() -> Column:
@@ -113,19 +114,19 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Null and empty texts have no words and go. Repeated rows share their fate.
     An empty table, or one without labels, is judged by the fixed rules alone.
     """
-    columns = docs.columns
-    slim = with_statistics(docs.select("doc_id", "lang", "text")).drop("text")
-    cutoffs = materialize(choose_cutoffs(label_documents(slim, labels), "stratum", "score", "good"))
-    text = free_name(docs, "_row")
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias(text), "lang", "text")
-    judged = judge(with_statistics(whole).drop("text"), cutoffs)
-    return judged.filter("kept").select(f"{text}.*")
+    # The verdict depends on text and language only, so they name a document whatever its other columns hold.
+    name = free_name(docs, "_document")
+    document = F.xxhash64("text", "lang").alias(name)
+    features = materialize(with_statistics(docs.select("doc_id", "lang", document, "text"), names=USED).drop("text"))
+    cutoffs = choose_cutoffs(label_documents(features, labels), "stratum", "score", "good")
+    rejected = materialize(judge(features, cutoffs).filter("not kept").select(name).distinct())
+    return docs.withColumn(name, document).join(rejected, name, "left_anti").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: the statistics behind the rules, whether a fixed rule failed, and the verdict."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "lang", "text")
-    features = materialize(with_statistics(docs).drop("text"))
+    features = materialize(with_statistics(docs, names=USED).drop("text"))
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "quality")
     cutoffs = choose_cutoffs(label_documents(features, labels), "stratum", "score", "good")
     return judge(features, cutoffs).select("doc_id", *FEATURES, "base_failed", "kept")

@@ -59,29 +59,36 @@ def repeated_words(df: DataFrame, words: str, out: str) -> DataFrame:
     return df.withColumn(out, F.coalesce(covered, F.lit(0).cast("bigint"))).drop(hashes, grams, pairs)
 
 
-def with_statistics(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words, n_chars_all,
-    n_upper, n_digits and n_marks (exclamation and question marks) of whole texts.
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
+              "n_chars_all", "n_upper", "n_digits", "n_marks")
+
+
+def with_statistics(df: DataFrame, text: str = "text", names: tuple[str, ...] = STATISTICS) -> DataFrame:
+    """Add the statistics ``names`` of whole texts; n_marks counts exclamation and question marks.
 
     Columns of these names are replaced.
     """
-    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-             "n_chars_all", "n_upper", "n_digits", "n_marks"]
     df = df.drop(*[c for c in df.columns if c.lower() in names])
+    kept = [F.col(f"`{c}`") for c in df.columns]
     whole, words, lines = (free_name(df, f"_{x}") for x in ("whole", "words", "lines"))
     df = df.withColumn(whole, F.coalesce(F.col(text), F.lit("")))
     df = df.withColumn(words, words_of(F.col(whole)))
     df = df.withColumn(lines, F.filter(F.split(whole, "\n"), lambda line: F.length(without(line, " " + WHITE_SPACE)) > 0))
     size = F.length(whole)
-    df = df.withColumns({
-        "n_words": F.size(words).cast("bigint"),
-        "word_chars": F.length(without(F.col(whole), " " + WHITE_SPACE)).cast("bigint"),
-        "n_symbols": (size - F.length(without(F.col(whole), SYMBOLS))).cast("bigint"),
-        "n_lines": F.size(lines).cast("bigint"),
-        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"),
-        "n_chars_all": size.cast("bigint"),
-        "n_upper": (size - F.length(F.regexp_replace(whole, r"\p{Lu}+", ""))).cast("bigint"),
-        "n_digits": (size - F.length(F.regexp_replace(whole, "[0-9]+", ""))).cast("bigint"),
-        "n_marks": (size - F.length(without(F.col(whole), "!?"))).cast("bigint"),
-    })
-    return repeated_words(df, words, "n_repeat_words").drop(whole, words, lines)
+    found = {
+        "n_words": F.size(words),
+        "word_chars": F.length(without(F.col(whole), " " + WHITE_SPACE)),
+        "n_symbols": size - F.length(without(F.col(whole), SYMBOLS)),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_chars_all": size,
+        "n_upper": size - F.length(F.regexp_replace(whole, r"\p{Lu}+", "")),
+        "n_digits": size - F.length(F.regexp_replace(whole, "[0-9]+", "")),
+        "n_marks": size - F.length(without(F.col(whole), "!?")),
+    }
+    df = df.withColumns({n: c.cast("bigint") for n, c in found.items() if n in names})
+    if "n_repeat_words" in names:
+        df = repeated_words(df, words, "n_repeat_words")
+    # Filters on the statistics must not be pushed below them: they would compute each again for every word.
+    # A generator, here of one row, stops them.
+    return df.select(*kept, F.inline(F.array(F.struct(*names))))
