@@ -14,6 +14,8 @@ are distinct; only those exceptions are joined back to the documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ WIDEN_AFTER = 4  # draws after which a surrogate is made longer, so that small s
 MAX_DRAWS = 40
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once and written once in the plan, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _parts(match: Column) -> tuple[Column, Column, Column]:
     """What stays before, the value to replace, and what stays after it."""
     before, after = F.regexp_extract(match, KEPT_BEFORE, 0), F.regexp_extract(match, KEPT_AFTER, 0)
@@ -71,12 +78,16 @@ def entity_of(match: Column) -> Column:
 
 def _replace_letters(value: Column, seed: Column, alphabets: list[tuple[str, str]]) -> Column:
     """Replace each letter and digit; the n-th one depends on the seed and n only, whatever stands between."""
-    def step(state: Column, letter: Column) -> Column:
-        draw = F.xxhash64(seed, state["n"])
+    def replaced(letter: Column, draw: Column) -> Column:
         put = letter
         for group, alphabet in reversed(alphabets):
-            put = F.when(letter.rlike(group), F.substring(F.lit(alphabet), F.pmod(draw, F.lit(len(alphabet))).cast("int") + 1, F.lit(1))).otherwise(put)
+            at = F.pmod(draw, F.lit(len(alphabet))).cast("int") + 1
+            put = F.when(letter.rlike(group), F.substring(F.lit(alphabet), at, F.lit(1))).otherwise(put)
+        return put
+
+    def step(state: Column, letter: Column) -> Column:
         moved = F.when(letter.rlike(r"[\p{L}\p{N}]"), state["n"] + 1).otherwise(state["n"])
+        put = _let(F.xxhash64(seed, state["n"]), lambda draw: replaced(letter, draw))
         return F.struct(moved.alias("n"), F.concat(state["out"], put).alias("out"))
 
     start = F.struct(F.lit(0).alias("n"), F.lit("").alias("out"))
@@ -85,16 +96,23 @@ def _replace_letters(value: Column, seed: Column, alphabets: list[tuple[str, str
 
 def surrogate(match: Column, key: str, draw: Column) -> Column:
     """The ``draw``-th surrogate of a matched entity, in the form of ``match``."""
-    before, value, after = _parts(match)
+    before, value, after = (part.alias(name) for part, name in zip(_parts(match), ("before", "value", "after")))
     seed = F.sha2(F.concat(F.lit(key), F.lit("|"), entity_of(match), F.lit("|"), draw.cast("string")), 256)
+    return _let(F.struct(before, value, after, seed.alias("seed"), (draw >= WIDEN_AFTER).alias("widen")), _put)
+
+
+def _put(x: Column) -> Column:
+    """The surrogate from a match's parts and seed."""
+    value, seed, named = x["value"], x["seed"], x["before"].rlike(TITLES)
     octets = F.concat_ws(".", *[(F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1).cast("string") for i in range(4)])
-    named = before.rlike(TITLES)
     body = F.when(named, F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(value)
     last = F.when(named, F.right(value, F.lit(1))).otherwise("")
-    letters = F.when(value.rlike("^[0-9a-fA-F]{16,}$"), _replace_letters(body, seed, HEX)).otherwise(_replace_letters(body, seed, ALPHABETS))
-    wider = F.when((draw >= WIDEN_AFTER) & match.rlike(r"\p{L}"), F.translate(F.substring(seed, 1, 6), "0123456789", "ghijklmnop")).otherwise("")
+    letters = (F.when(value.rlike("^[0-9a-fA-F]{16,}$"), _replace_letters(body, seed, HEX))
+               .otherwise(_replace_letters(body, seed, ALPHABETS)))
+    wider = F.when(x["widen"] & F.concat(value, x["after"]).rlike(r"\p{L}"),
+                   F.translate(F.substring(seed, 1, 6), "0123456789", "ghijklmnop")).otherwise("")
     put = F.when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), octets).otherwise(F.concat(letters, wider, last))
-    return F.concat(before, put, after)
+    return F.concat(x["before"], put, x["after"])
 
 
 def _matches(text: str) -> Column:
