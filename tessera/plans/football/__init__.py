@@ -395,7 +395,7 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
             results.append((name, step().count(), "ok"))
         except Exception as err:
             failed = True
-            results.append((name, None, "failed: " + str(err).splitlines()[0][:500]))
+            results.append((name, None, f"failed: {err}"))
     schema = T.StructType([T.StructField("step", T.StringType()), T.StructField("rows", T.LongType()),
                            T.StructField("status", T.StringType())])
     return spark.createDataFrame(results, schema)

@@ -74,13 +74,19 @@ def bronze_hour_job(spark: SparkSession, source_dir: str, hour: dt.datetime = HO
                   .where(tables.slice_filter("hour_slice", date=hour.date(), hour=hour.hour)))
 
 
-def _done_steps(spark: SparkSession, progress: str) -> set[str]:
+FINISHED = "finished"
+
+
+def _done_steps(spark: SparkSession, progress: str) -> tuple[int, set[str]]:
+    """The number of the current run over a range, and the steps it has written so far."""
     try:
-        return {r["step"] for r in spark.read.parquet(progress).select("step").distinct().collect()}
+        rows = spark.read.parquet(progress).distinct().collect()
     except Exception as err:  # no progress recorded yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return set()
+        return 0, set()
+    number = sum(r["step"] == FINISHED for r in rows)
+    return number, {r["step"] for r in rows if r["run"] == number}
 
 
 def bronze_backfill_job(spark: SparkSession, source_dir: str, start: dt.datetime = BACKFILL_START,
@@ -89,12 +95,16 @@ def bronze_backfill_job(spark: SparkSession, source_dir: str, start: dt.datetime
 
     Each step replaces only its own hours and is recorded in a progress
     table once written, so a stopped backfill resumes with the first
-    unfinished step and never duplicates finished hours.
+    unfinished step. Once all steps are done the run counts as finished: the
+    next one loads every hour again and so takes lines delivered since.
     """
     location = _loc(spark, source_dir, BRONZE)
-    run = f"{start:%Y%m%d%H}-{end:%Y%m%d%H}"
-    progress = f"{lake_root(spark, source_dir)}/telemetry/_backfill_progress/{run}"
-    done = _done_steps(spark, progress)
+    progress = f"{lake_root(spark, source_dir)}/telemetry/_backfill_progress/{start:%Y%m%d%H}-{end:%Y%m%d%H}"
+    run, done = _done_steps(spark, progress)
+
+    def record(step: str) -> None:
+        spark.createDataFrame([(run, step)], "run int, step string").write.mode("append").parquet(progress)
+
     source = lines(spark, source_dir)
     step_start = start
     while step_start <= end:
@@ -102,8 +112,9 @@ def bronze_backfill_job(spark: SparkSession, source_dir: str, start: dt.datetime
         step = f"{step_start:%Y%m%d%H}"
         if step not in done:
             write_bronze(spark, bronze_rows(spark, source, step_start, step_end), location)
-            spark.createDataFrame([(step,)], "step string").write.mode("append").parquet(progress)
+            record(step)
         step_start = step_end + dt.timedelta(hours=1)
+    record(FINISHED)
     lo, hi = start.date(), end.date()
     table = tables.read_table(spark, BRONZE, location).where(tables.slice_filter("date_range", start=lo, end=hi))
     inst = F.make_timestamp(F.year("p_ingest_date_utc"), F.month("p_ingest_date_utc"),
@@ -212,7 +223,8 @@ def erase_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
     write_bronze(spark, tm.telemetry_bronze(source), bronze_loc)
     silver = tables.read_table(spark, SILVER, silver_loc)
     merges.merge_histories(spark, vs.reports(silver).select("user_id"), histories_from(silver), history_loc)
-    user_in_body = logs.body_field(F.col("body_message"), "UserId").try_cast("bigint")
+    # In a body that is cut off within the id, the number may be the beginning of another user's.
+    user_in_body = F.regexp_extract("body_message", r"[{,]\s*'UserId'\s*:\s*([0-9]+)\s*[,}]", 1).try_cast("bigint")
     merges.erase_from_table(spark, BRONZE, bronze_loc, user_in_body, erased)
     merges.erase_from_table(spark, SILVER, silver_loc, F.col("user_id"), erased)
     merges.erase_from_table(spark, HISTORY, history_loc, F.col("user_id"), erased)

@@ -134,3 +134,8 @@ def quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def first_flip_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-flip totals without publishing (the flagship query)."""
     return ops.day_trades_first_flip(_trades(spark, source_dir))
+
+
+def pattern_day_traders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with four or more day trades within five successive trading days."""
+    return ops.pattern_day_traders(_trades(spark, source_dir))

@@ -102,6 +102,14 @@ def ensure_table(spark: SparkSession, spec: TableSpec, location: str) -> str:
     return name
 
 
+def refresh_partitions(spark: SparkSession, spec: TableSpec, location: str) -> None:
+    """Make the catalog table over ``location`` show the partitions that are there now."""
+    name = _sql_ident(ensure_table(spark, spec, location))
+    if spec.partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
 def read_table(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame:
     """Read a table by path with its declared schema; an absent table reads as empty."""
     try:
@@ -116,6 +124,7 @@ def read_table(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame
 def overwrite_table(df: DataFrame, spec: TableSpec, location: str) -> None:
     """Replace the whole table with ``df``."""
     balanced(spec.conform(df), spec).write.mode("overwrite").partitionBy(*spec.partition_by).parquet(location)
+    refresh_partitions(df.sparkSession, spec, location)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, location: str,
@@ -135,8 +144,13 @@ def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, loca
             raise ValueError(f"{spec.name}: rows outside the partitions being replaced")
     (balanced(data, spec).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*spec.partition_by).parquet(location))
-    if keys is None:
-        return
+    if keys is not None:
+        _clear_emptied(spark, data, spec, location, keys)
+    refresh_partitions(spark, spec, location)
+
+
+def _clear_emptied(spark: SparkSession, data: DataFrame, spec: TableSpec, location: str, keys: DataFrame) -> None:
+    """Empty the partitions named in ``keys`` that have no rows in ``data``."""
     empty = keys.select(*spec.partition_by).distinct().join(
         data.select(*spec.partition_by).distinct(), on=list(spec.partition_by), how="left_anti")
     # Only partition values reach the driver (one per emptied partition), never rows.
@@ -222,6 +236,7 @@ def write_slice(df: DataFrame, spec: TableSpec, location: str, mode: str = "over
              .partitionBy(*spec.partition_by).parquet(location))
     else:
         raise ValueError(f"unknown write mode {mode!r}")
+    refresh_partitions(df.sparkSession, spec, location)
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -163,12 +163,41 @@ def test_backfill_resumes_without_duplicating_hours(spark, small):
     again = telemetry.bronze_backfill_job(spark, small, start, end, days_per_step=1)
     assert sorted(map(tuple, again.groupBy("p_ingest_date_utc", "p_ingest_hour_utc").count().collect())) == \
         sorted(map(tuple, counts))
-    assert {r["p_ingest_hour_utc"] for r in first.collect()} == set(range(24))
-    markers = first.where(F.col("category") == "EMPTY_HOUR")
+    assert {r["p_ingest_hour_utc"] for r in again.collect()} == set(range(24))
+    markers = again.where(F.col("category") == "EMPTY_HOUR")
     assert markers.groupBy("p_ingest_date_utc", "p_ingest_hour_utc").count().where("count > 1").count() == 0
     assert BRONZE.columns == first.columns
 
 
+def test_finished_backfill_takes_lines_delivered_later(spark, small, scratch):
+    from tessera.plans import telemetry
+    from tessera.plans.telemetry.specs import BRONZE
+
+    hour = dt.datetime(2024, 3, 1, 0, tzinfo=dt.timezone.utc)
+    lines = spark.read.parquet(f"{small}/log_lines.parquet").where("file_path like 'service-logs/2024/03/01/%'").limit(40).persist()
+    load = lambda: telemetry.bronze_backfill_job(spark, scratch, hour, hour + dt.timedelta(hours=23)).where("category <> 'EMPTY_HOUR'")
+    lines.limit(10).write.parquet(f"{scratch}/log_lines.parquet")
+    before = load().count()
+    lines.write.mode("append").parquet(f"{scratch}/log_lines.parquet")
+    after = load()
+    assert before == 10 and after.count() == 50
+    named = tables.ensure_table(spark, BRONZE, telemetry._loc(spark, scratch, BRONZE))
+    assert spark.table(named).where("category <> 'EMPTY_HOUR'").count() == 50
+
+
+def test_cut_off_user_id_erases_nobody_else(spark, small, scratch):
+    from tessera.plans import telemetry
+    from tessera.plans.telemetry.specs import BRONZE
+
+    some = spark.read.parquet(f"{small}/log_lines.parquet").limit(1).drop("body_message")
+    bodies = ["{ 'Name': 'DeviceInfo', 'UserId': 70", "{ 'Name': 'DeviceInfo', 'UserId': 70, 'Dev", "{ 'Name': 'DeviceInfo', 'UserId': 7 }"]
+    some.crossJoin(spark.createDataFrame([(b,) for b in bodies], "body_message string")).write.parquet(f"{scratch}/log_lines.parquet")
+    spark.createDataFrame([(1, 70)], "request_id long, user_id long").write.parquet(f"{scratch}/erasure_requests.parquet")
+    telemetry.erase_users_job(spark, scratch)
+    left = tables.read_table(spark, BRONZE, telemetry._loc(spark, scratch, BRONZE, "erasure"))
+    assert {r.body_message for r in left.collect()} == {bodies[0], bodies[2]}
+
+
 def test_erasure_reaches_bronze_and_gold(spark, small):
     from tessera.functions import logs
     from tessera.plans import telemetry
@@ -179,7 +208,8 @@ def test_erasure_reaches_bronze_and_gold(spark, small):
     erased = {r["user_id"] for r in spark.read.parquet(f"{small}/erasure_requests.parquet").collect()}
     root = f"{lake_root(spark, small)}/erasure/telemetry"
     bronze = tables.read_table(spark, BRONZE, f"{root}/bronze_log_lines")
-    users = bronze.select(logs.body_field(F.col("body_message"), "UserId").try_cast("bigint").alias("u"))
+    whole = F.col("body_message").rlike(r"'UserId'\s*:\s*[0-9]+\s*[,}]")  # ids that are cut off may be anyone's
+    users = bronze.where(whole).select(logs.body_field(F.col("body_message"), "UserId").try_cast("bigint").alias("u"))
     assert users.where(F.col("u").isin(list(erased))).count() == 0
     assert bronze.count() > 0
     gold = tables.read_table(spark, HISTORY, f"{root}/gold_version_history")
