@@ -19,6 +19,7 @@ import numpy as np
 
 BLOCK = 512
 PERCENTILE = 95
+SLAB = 128  # blocks worked on at once, so that intermediate arrays stay in the processor's cache
 MAGIC = b"PFR1"
 _HEAD = struct.Struct("<4sQI")
 _INDEX = np.dtype([("start", "<u8"), ("minimum", "<u4"), ("width", "u1"), ("exceptions", "<u2")])
@@ -43,32 +44,43 @@ def _unpack_bits(packed: np.ndarray, width: int) -> np.ndarray:
     return np.packbits(bits.reshape(len(packed), -1), axis=1, bitorder="little").view(f"<u{size}")
 
 
-def encode(values: np.ndarray, percentile: int = PERCENTILE) -> bytes:
-    """Encode a one-dimensional array of unsigned 32-bit integers."""
-    values = np.ascontiguousarray(values, "<u4")
-    blocks = -(-len(values) // BLOCK)
-    index = np.zeros(blocks, _INDEX)
-    if not blocks:
-        return _HEAD.pack(MAGIC, 0, 0)
-    rows = np.concatenate([values, np.full(blocks * BLOCK - len(values), values[-1], "<u4")]).reshape(blocks, BLOCK)
+def _encode_rows(rows: np.ndarray, percentile: int) -> tuple[np.ndarray, list[bytes]]:
+    """Index entries, without their starts, and bodies of a [blocks, BLOCK] array."""
+    index, parts = np.zeros(len(rows), _INDEX), [b""] * len(rows)
     index["minimum"] = rows.min(1)
     rows = rows - index["minimum"][:, None]
     rank = min(BLOCK - 1, BLOCK * percentile // 100)
     index["width"] = np.frexp(np.partition(rows, rank, axis=1)[:, rank].astype(float))[1]
-    high = (rows.astype(np.uint64) >> index["width"][:, None].astype(np.uint64)).astype("<u4")
-    block_of, position = np.nonzero(high)
-    index["exceptions"] = np.bincount(block_of, minlength=blocks)
-    parts: list[bytes] = [b""] * blocks
+    widths = index["width"].astype("<u4")[:, None]
+    high = np.where(widths < 32, rows >> np.minimum(widths, 31), 0)
     for width in np.unique(index["width"]).tolist():
         own = np.flatnonzero(index["width"] == width)
-        for i, packed in zip(own.tolist(), _pack_bits(rows[own], width) if width else [b""] * len(own)):
-            parts[i] = bytes(packed)
+        for i, packed in zip(own.tolist(), _pack_bits(rows[own], width) if width else []):
+            parts[i] = packed.tobytes()
+    block_of, position = np.nonzero(high)
+    index["exceptions"] = np.bincount(block_of, minlength=len(rows))
     ends = np.cumsum(index["exceptions"], dtype=int)
-    position, high = position.astype("<u2"), high[block_of, position]
+    position, high = position.astype("<u2"), high[block_of, position].astype("<u4")
     for i in np.flatnonzero(index["exceptions"]).tolist():
         a, b = ends[i] - index["exceptions"][i], ends[i]
         parts[i] += position[a:b].tobytes() + high[a:b].tobytes()
-    index["start"] = np.cumsum([0, *map(len, parts[:-1])])
+    return index, parts
+
+
+def encode(values: np.ndarray, percentile: int = PERCENTILE) -> bytes:
+    """Encode a one-dimensional array of unsigned 32-bit integers."""
+    values = np.ascontiguousarray(values, "<u4")
+    blocks = -(-len(values) // BLOCK)
+    indexes, parts = [np.zeros(0, _INDEX)], []
+    for at in range(0, len(values), SLAB * BLOCK):
+        some = values[at:at + SLAB * BLOCK]
+        if len(some) % BLOCK:
+            some = np.concatenate([some, np.full(-len(some) % BLOCK, some[-1], "<u4")])
+        index, bodies = _encode_rows(some.reshape(-1, BLOCK), percentile)
+        indexes.append(index)
+        parts += bodies
+    index = np.concatenate(indexes)
+    index["start"] = np.cumsum([0, *map(len, parts)])[:blocks]
     return b"".join([_HEAD.pack(MAGIC, len(values), blocks), index.tobytes(), *parts])
 
 
@@ -87,17 +99,20 @@ def decode(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
         return np.zeros(0, "<u4")
     index = np.frombuffer(data, _INDEX, blocks, _HEAD.size)
     first, last = start // BLOCK, -(-stop // BLOCK)
-    index, body = index[first:last], _HEAD.size + blocks * _INDEX.itemsize
-    rows = np.zeros((len(index), BLOCK), "<u4")
-    raw = np.frombuffer(data, np.uint8)
+    body = _HEAD.size + blocks * _INDEX.itemsize
+    rows = [_decode_rows(data, index[at:min(at + SLAB, last)], body) for at in range(first, last, SLAB)]
+    return np.concatenate(rows).reshape(-1)[start - first * BLOCK:stop - first * BLOCK]
+
+
+def _decode_rows(data: bytes, index: np.ndarray, body: int) -> np.ndarray:
+    """The blocks of some index entries as a [blocks, BLOCK] array."""
+    rows, raw = np.zeros((len(index), BLOCK), "<u4"), np.frombuffer(data, np.uint8)
     starts = index["start"].astype(int) + body
     for width in np.unique(index["width"]).tolist():
         own = np.flatnonzero(index["width"] == width)
         if width:
-            size = BLOCK * width // 8
-            rows[own] = _unpack_bits(raw[starts[own][:, None] + np.arange(size)], width)
+            rows[own] = _unpack_bits(raw[starts[own][:, None] + np.arange(BLOCK * width // 8)], width)
     for i in np.flatnonzero(index["exceptions"]).tolist():
         n, at = int(index["exceptions"][i]), int(starts[i]) + BLOCK * int(index["width"][i]) // 8
         rows[i, np.frombuffer(data, "<u2", n, at)] |= np.frombuffer(data, "<u4", n, at + 2 * n) << np.uint32(index["width"][i])
-    rows += index["minimum"][:, None]
-    return rows.reshape(-1)[start - first * BLOCK:stop - first * BLOCK]
+    return rows + index["minimum"][:, None]
