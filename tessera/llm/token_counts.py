@@ -26,7 +26,7 @@ from tessera.llm.encoding import ChunkEncoder, shared_encoder, tokenizer_path
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 BATCH_CHARS = 4_000_000  # characters whose counts are held at once
-CACHE_ENTRIES = 1_500_000  # chunks and chunk prefixes whose counts a worker keeps
+CACHE_ENTRIES = 2_500_000  # chunks and chunk prefixes whose counts a worker keeps
 
 
 class PrefixCounter:
@@ -35,13 +35,12 @@ class PrefixCounter:
     def __init__(self, encoder: ChunkEncoder, entries: int = CACHE_ENTRIES):
         self._encoder, self._entries = encoder, entries
         self._count: dict[str, int] = {}  # tokens of the beginning of a word
-        self._part: dict[str, list[int]] = {}  # tokens of each beginning of a word, shortest first
-        self._table: dict[str, bytes] = {}  # the same for a chunk of words, the empty beginning included
+        self._table: dict[str, bytes] = {}  # tokens of each beginning of a chunk, the empty one first
 
     def counts(self, texts: list[str]) -> list[np.ndarray]:
         """For each text an array of len(text) + 1 counts: entry k is for its first k characters."""
         if len(self._count) + len(self._table) > self._entries:
-            self._count, self._part, self._table = {}, {}, {}
+            self._count, self._table = {}, {}
         split = [text.replace("\n", " ").split(" ") for text in texts]
         self._learn(set(chain.from_iterable(split)).difference(self._table))
         return [self._join(chunks) for chunks in split]
@@ -63,13 +62,12 @@ class PrefixCounter:
         words, other = self._encoder.split_plain(chunks)
         # A cut inside a contraction such as 're changes how it splits, so those chunks count as a whole.
         other += [chunk for chunk, parts in words.items() if "'" in chunk]
-        parts = set(chain.from_iterable(words.values())).difference(self._part)
+        parts = set(chain.from_iterable(words.values()))
         prefixes = dict(zip(parts, map(list, map(accumulate, parts))))
         new = list(set(chain.from_iterable(prefixes.values())).difference(self._count))
         self._count.update(zip(new, self._encoder.count_words(new)))
-        count, part = self._count.__getitem__, self._part
-        for word, begun in prefixes.items():
-            part[word] = list(map(count, begun))
+        count = self._count.__getitem__
+        part = {word: list(map(count, begun)) for word, begun in prefixes.items()}
         for chunk, found in words.items():
             table = [0]
             for word in found:
