@@ -7,10 +7,10 @@ are banded; documents that agree in a band are compared exactly, and those at
 least SIMILARITY alike are linked. Classes are the connected components.
 
 All work is done on distinct texts, named by a 64-bit hash, so exact copies cost
-one comparison however many there are. Within a band's bucket a text is compared
-with up to four leaders, chosen alike in all buckets, never with all others:
-the number of comparisons is linear in the number of texts. Texts whose leaders
-are already in their class are not compared again.
+one comparison however many there are. Within a band's bucket each text is first
+compared with one leader, which joins most groups of copies at a linear cost. Only
+buckets that still hold several classes are then searched in full, in blocks of
+bounded size, for links between their classes. So no link of a bucket is lost.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ FREQUENCY_BUCKETS = 1 << 18
 # of a large group of copies would weigh so little that a single edited word set its members apart.
 RARITY = 0.25
 DRAWS = 1 << 12  # quantiles of the random variables that sampling looks up
+BLOCK = 256  # texts of a bucket that are compared with one another at once
+BLOCK_SHINGLES = 1 << 20  # shingles that such a block holds, unless a single text has more
 STEP = 1 << 14  # shingles sampled at once, so that intermediate arrays stay in the processor's cache
 
 
@@ -129,7 +131,7 @@ def _weights(hashes: np.ndarray, times: np.ndarray, idf: np.ndarray) -> np.ndarr
 
 
 def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Band hashes of each distinct text: key, bands. Texts without words are left out."""
+    """Each distinct text's number of shingles and band hashes: key, size, bands. Texts without words are left out."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, held, size = [], [], 0
@@ -149,9 +151,15 @@ def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
         starts = np.cumsum([0, *(len(h) for h, _ in held[:-1])])
         bands = _band_hashes(sample(hashes, np.log(_weights(hashes, times, idf)), starts))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), lists], ["key", "bands"])
+        sizes = pa.array([len(h) for h, _ in held], pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), sizes, lists], ["key", "size", "bands"])
 
-    return texts.mapInArrow(run, "key bigint, bands array<bigint>").dropDuplicates(["key"])
+    return texts.mapInArrow(run, "key bigint, size bigint, bands array<bigint>").dropDuplicates(["key"])
+
+
+def _chosen(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Words of the texts that ``keys`` names, one row per text."""
+    return texts.join(keys.distinct(), "key", "left_semi").dropDuplicates(["key"])
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
@@ -159,8 +167,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
 
     The unweighted similarity counts too, so that rare words in a few edits cannot part copies.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    chosen = materialize(texts.join(ids, "key", "left_semi").dropDuplicates(["key"]))
+    chosen = materialize(_chosen(texts, pairs.select(F.explode(F.array("a", "b")).alias("key"))))
     side = lambda k: chosen.select(F.col("key").alias(k), F.col("words").alias(f"{k}_words"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +185,64 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint")
 
 
+def similarities(texts: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    """Similarity of each text to each other one, the larger of weighted and unweighted, from their word hashes.
+
+    The diagonal has no meaning, as shingles of a single text are left out.
+    The n-th occurrence of a shingle counts as a feature of its own, so that the
+    weight two texts share is a product of matrices. Features are taken in slabs.
+    """
+    held = [shingles(words) for words in texts]
+    hashes, times = (np.concatenate(part) for part in zip(*held))
+    owner = np.repeat(np.repeat(np.arange(len(held)), [len(h) for h, _ in held]), times)
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(times) - times, times)
+    weight = _weights(hashes, np.ones_like(times), idf).repeat(times)
+    total = np.bincount(owner, weight, len(held)), np.bincount(owner, nth == 0, len(held))
+    _, feature, uses = np.unique(_mixed(hashes.repeat(times) + nth.view(np.uint64), 2), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(uses[feature] > 1)
+    shared = shared[np.argsort(feature[shared], kind="stable")]
+    column = np.cumsum(np.diff(feature[shared], prepend=-1) != 0) - 1
+    common = np.zeros((2, len(held), len(held)))
+    slab = 1 << 12
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, slab):
+        low, high = np.searchsorted(column, [start, start + slab])
+        part, at = shared[low:high], column[low:high] - start
+        for k, value in enumerate((np.sqrt(weight[part]), nth[part] == 0)):
+            has = np.zeros((len(held), slab), np.float32)
+            has[owner[part], at] = value
+            common[k] += has @ has.T
+    return np.max([c / np.maximum(t[:, None] + t - c, 1e-9) for c, t in zip(common, total)], axis=0)
+
+
+def _links_between_classes(members: DataFrame, classes: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Links (a, b) between texts that share a bucket but not a class, at least one for each two classes that have any.
+
+    A large bucket is dealt into blocks by hash, and each two blocks are compared
+    in a task of their own. Buckets with the same members are searched once.
+    """
+    placed = materialize(members.join(classes.select(F.col("id").alias("key"), "label"), "key", "left").select(
+        "band", "bucket", "key", "size", F.coalesce("label", "key").alias("class")))
+    mixed = placed.groupBy("band", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.bit_xor("key").alias("members"),
+        F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").dropDuplicates(["n", "shingles", "members"])
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+    dealt = materialize(placed.join(mixed.select("band", "bucket", blocks.alias("blocks")), ["band", "bucket"]).withColumn(
+        "own", F.pmod(F.xxhash64("key"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "band", "bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "key", "class"))
+
+    def run(block: pa.Table) -> pa.Table:
+        key, group, own = (block.column(name).to_numpy() for name in ("key", "class", "own"))
+        alike = similarities(_lists(block.column("words").combine_chunks()), idf) >= SIMILARITY
+        alike &= group[:, None] < group
+        if block.column("one")[0] != block.column("two")[0]:
+            alike &= own[:, None] != own  # texts of the same block meet in the task of that block
+        a, b = np.nonzero(alike)
+        _, first = np.unique(np.stack([group[a], group[b]]), axis=1, return_index=True)
+        return pa.table({"a": key[a[first]], "b": key[b[first]]})
+
+    return dealt.join(_chosen(texts, dealt.select("key")), "key").groupBy("band", "bucket", "one", "two").applyInArrow(run, "a bigint, b bigint")
+
+
 def text_key(text: str = "text") -> Column:
     """Name of a text, the same for exact copies."""
     return F.xxhash64(text)
@@ -189,23 +254,13 @@ def text_classes(texts: DataFrame) -> DataFrame:
     ``texts`` has the keys and hashed words of all texts; it is read several times.
     """
     idf = inverse_frequencies(texts)
-    bands = materialize(signatures(texts, idf)).select("key", F.posexplode("bands").alias("band", "bucket"))
-    order = F.xxhash64("key")
-    buckets = bands.groupBy("band", "bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.min("key").alias("first"), F.max("key").alias("last"),
-        F.min_by("key", order).alias("third"), F.max_by("key", order).alias("fourth")).filter("n > 1").drop("n")
-    members = materialize(bands.join(buckets, ["band", "bucket"]).select("key", "first", "last", "third", "fourth"))
-    pair = lambda leader: members.select(F.least("key", leader).alias("a"), F.greatest("key", leader).alias("b")).filter("a < b")
-    links = materialize(_similar(materialize(pair("first").distinct()), texts, idf))
-    found = components(links)
-    # Other leaders only matter where they may join classes that are still apart.
-    label = lambda k: found.select(F.col("id").alias(k), F.col("label").alias(f"{k}_class"))
-    others = pair("last").union(pair("third")).union(pair("fourth")).distinct()
-    apart = others.join(label("a"), "a", "left").join(label("b"), "b", "left").filter(
-        ~F.coalesce("a_class", "a").eqNullSafe(F.coalesce("b_class", "b"))).select("a", "b")
-    tried = pair("first").distinct()
-    more = materialize(_similar(materialize(apart.join(tried, ["a", "b"], "left_anti")), texts, idf))
-    return components(links.union(more)).select(F.col("id").alias("key"), F.col("label").alias("class"))
+    bands = materialize(signatures(texts, idf)).select("key", "size", F.posexplode("bands").alias("band", "bucket"))
+    leaders = bands.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("leader")).filter("n > 1").drop("n")
+    members = materialize(bands.join(leaders, ["band", "bucket"]))
+    pairs = members.select(F.col("leader").alias("a"), F.col("key").alias("b")).filter("a < b").distinct()
+    links = materialize(_similar(materialize(pairs), texts, idf))
+    missed = materialize(_links_between_classes(members, components(links), texts, idf))
+    return components(links.union(missed)).select(F.col("id").alias("key"), F.col("label").alias("class"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -58,6 +58,28 @@ def test_classes_equal_all_pairs(documents, odd_texts):
     assert got == dict(enumerate(class_of))
 
 
+def test_similarities_equal_set_arithmetic():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, 3, n) for n in (0, 3, 40, 60, 60, 9000)]
+    texts.append(texts[4][:50])
+    idf = rng.uniform(1, 1.25, near.FREQUENCY_BUCKETS).astype(np.float32)
+    got = near.similarities(texts, idf)
+    bags = [dict(zip(*map(np.ndarray.tolist, near.shingles(t)))) for t in texts]
+    for i, one in enumerate(bags):
+        for j, two in enumerate(bags):
+            weigh = lambda pick: sum(pick(one.get(h, 0), two.get(h, 0)) * float(idf[h % near.FREQUENCY_BUCKETS]) for h in one.keys() | two.keys())
+            plain = len(one.keys() & two.keys()) / max(1, len(one.keys() | two.keys()))
+            assert i == j or abs(got[i, j] - max(plain, weigh(min) / max(weigh(max), 1e-9))) < 1e-4
+
+
+def test_chain_of_edits_is_one_class(documents, monkeypatch):
+    """Each text is alike only to its neighbours, so one leader per bucket can't link them all; blocks are small here."""
+    monkeypatch.setattr(near, "BLOCK", 4)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[8 * i:8 * i + 160]) for i in range(30)]
+    assert {r.class_id for r in near.near_duplicate_classes(documents(texts)).collect()} == {0}
+
+
 def test_odd_rows_and_filter(documents, odd_texts):
     docs = documents([(i, t, "en", "web") for i, t in enumerate(odd_texts)] + [(3, "one", "en", "web"), (None, "one", "en", "web")])
     docs = docs.withColumn("words", F.lit(1)).withColumn("class", F.lit(2))
