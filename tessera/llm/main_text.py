@@ -9,9 +9,11 @@ below tells article text from menus, adverts and other page furniture.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +35,19 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that need no end tag and hold no others of interest.
 LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "option", "html", "body"} | INLINE
-# Words in class, id and role that mark page furniture.
-FURNITURE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+# Whole names in class, id and role that mark page furniture, but for numbers at their end. A part of a name says
+# little: "has-sidebar" and "category-social" stand on whole pages and articles.
+FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                    "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav",
                    "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share", "sharing",
-                   "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+                   "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+                   "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "adsbygoogle", "comment-form", "comment-list",
+                   "comments-area", "comments-section", "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "disqus-thread",
+                   "footer-nav", "main-menu", "main-nav", "main-navigation", "nav-menu", "newsletter-signup", "page-footer", "related-articles",
+                   "related-content", "related-links", "related-posts", "search-form", "share-bar", "share-buttons", "share-links",
+                   "sharedaddy", "sidebar-left", "sidebar-right", "left-sidebar", "right-sidebar", "site-footer", "site-nav",
+                   "site-navigation", "social-icons", "social-links", "social-share", "sponsored-content", "widget-area"}
+MAIN_NAMES = {"main", "main-content", "content-main", "site-main"}
 
 # Place of a block: in page furniture or beside an article, on a page without marked article, in the article.
 OUTSIDE, UNKNOWN, INSIDE = -1, 0, 1
@@ -61,14 +71,48 @@ LABELLED_BLOCKS = [
 ]
 
 
+class _Element(NamedTuple):
+    """An open element that holds blocks, the place its tag gives them, and names that mark it as furniture."""
+    number: int
+    tag: str
+    place: int
+    marks: frozenset[str]
+
+
+@lru_cache(maxsize=1 << 14)
+def _names(value: str) -> frozenset[str]:
+    """The whole names in a class, id or role, without numbers at their end."""
+    return frozenset(re.sub(r"[-\d]+$", "", name) for name in value.lower().replace("_", "-").split())
+
+
+def _article_at(around: tuple[_Element, ...]) -> int:
+    """Which of the elements around a block is its article, or else its main element; -1 if none is.
+
+    An article in an article is a comment or the like, so the outer one counts.
+    """
+    main = -1
+    for at, element in enumerate(around):
+        if element.tag == "article":
+            return at
+        if element.place == INSIDE and main < 0:
+            main = at
+    return main
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, words, linked words, place) for each block of a page."""
+    """Collects (text, words, linked words, place) for each block of a page.
+
+    Names mark furniture, but not what is or holds the page's article. That is
+    known at the end only: of all articles, main elements and elements outside
+    of these, it is the one with the most words that are not linked.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, int]] = []
         self.has_main = False
-        self._open: list[tuple[str, int]] = []  # elements that hold blocks, and the place they give
+        self._found: list[tuple[str, int, int, tuple[_Element, ...]]] = []
+        self._open: list[_Element] = []
+        self._opened = 0
         self._silent: list[str] = []
         self._text: list[str] = []
         self._linked: list[str] = []
@@ -77,16 +121,35 @@ class _Blocks(HTMLParser):
     def finish(self) -> list[tuple[str, int, int, int]]:
         self.close()
         self._end_block()
-        return self.blocks
-
-    def _place(self) -> int:
-        places = [place for _, place in self._open]
-        return OUTSIDE if OUTSIDE in places else INSIDE if INSIDE in places else UNKNOWN
+        ignored = self._marks_of_article()
+        blocks = [(text, words, linked, self._place(around, ignored)) for text, words, linked, around in self._found]
+        self.has_main = any(place == INSIDE for *_, place in blocks)
+        return blocks
+
+    def _marks_of_article(self) -> frozenset[str]:
+        """Names that would mark the page's article, or an element that holds it, as furniture."""
+        words, outer = Counter(), {}
+        for _, n, linked, around in self._found:
+            at = _article_at(around)
+            if any(e.place == OUTSIDE for e in around) or any(e.marks for e in around[at + 1:]):
+                continue
+            own = around[at].number if around else 0
+            words[own] += n - linked
+            outer[own] = around[:at + 1]
+        best = max(words, key=lambda own: (words[own], len(outer[own])), default=None)
+        return frozenset().union(*(e.marks for e in outer.get(best, ())))
+
+    @staticmethod
+    def _place(around: tuple[_Element, ...], ignored: frozenset[str]) -> int:
+        at = _article_at(around)
+        if any(e.place == OUTSIDE or (e.marks - ignored if i <= at else e.marks) for i, e in enumerate(around)):
+            return OUTSIDE
+        return INSIDE if at >= 0 else UNKNOWN
 
     def _end_block(self) -> None:
         words = "".join(self._text).split()
         if words:
-            self.blocks.append((" ".join(words), len(words), len("".join(self._linked).split()), self._place()))
+            self._found.append((" ".join(words), len(words), len("".join(self._linked).split()), tuple(self._open)))
         self._text, self._linked = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -100,13 +163,14 @@ class _Blocks(HTMLParser):
             self._end_block()
         if tag in LOOSE or tag in VOID or tag in SILENT:
             return
-        named = {word for name, value in attrs if name in ("class", "id", "role") for word in re.split(r"[^a-z]+", (value or "").lower())}
+        names = frozenset().union(*(_names(value) for name, value in attrs if value and name in ("class", "id", "role")))
         place = UNKNOWN
-        if tag in FURNITURE or named & FURNITURE_WORDS or tag == "header" and self._place() != INSIDE:
+        if tag in FURNITURE or tag == "header" and _article_at(tuple(self._open)) < 0:
             place = OUTSIDE
-        elif tag in MAIN or "main" in named and tag == "div":
-            place, self.has_main = INSIDE, True
-        self._open.append((tag, place))
+        elif tag in MAIN or tag == "div" and names & MAIN_NAMES:
+            place = INSIDE
+        self._opened += 1
+        self._open.append(_Element(self._opened, tag, place, names & FURNITURE_NAMES))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -121,7 +185,7 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             self._end_block()
         for at in range(len(self._open) - 1, -1, -1):
-            if self._open[at][0] == tag:
+            if self._open[at].tag == tag:
                 del self._open[at:]
                 break
 

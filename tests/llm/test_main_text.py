@@ -29,6 +29,21 @@ def test_page_without_marked_article():
     assert main_text.main_texts([page]) == [f"Heading of it\n{LONG} {LONG}\n{LONG}"]
 
 
+def test_names_do_not_hide_the_article():
+    around = "<div class=menu><a href=/>Home</a></div>{}<div class=footer>Terms</div>"
+    article = f"<p>{LONG}</p><div class=share-buttons>Share</div><div id=comments><article>{LONG} {LONG}</article></div>"
+    for page in (f"<div class='content-sidebar-wrap'><article>{article}</article></div>",
+                 f"<article class='post category-social'>{article}</article>",
+                 f"<article class='post social'>{article}</article>",
+                 f"<div class='widget'><div id=search><article>{article}</article></div></div>",
+                 f"<div class='sidebar'><main><p>{LONG}</p></main></div>"):
+        assert main_text.main_texts([around.format(page)]) == [LONG], page
+    two = f"<div class=widget><article>{LONG} One.</article></div><div class=widget><article>{LONG}</article></div>"
+    assert main_text.main_texts([two]) == [f"{LONG} One.\n{LONG}"]
+    beside = f"<main><p>{LONG} {LONG}</p><div id=comments><article class=comment>{LONG}</article></div></main>"
+    assert main_text.main_texts([beside]) == [f"{LONG} {LONG}"]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "<article>cut &lt;b", "x"), (4, "<article>cut &lt;b", "x"), (None, "<![if x]><!-- ", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
