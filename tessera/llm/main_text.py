@@ -25,7 +25,9 @@ from tessera.llm.boosted_trees import BoostedTrees, fit
 BATCH_ROWS = 256
 
 # Elements whose text is never shown as text.
-SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "select", "textarea", "button"}
+SILENT = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "textarea", "button"}
+# Of these, the ones that never hold an article: if one starts inside, their end tag is missing.
+SMALL = {"iframe", "object", "select", "button"}
 # Elements that stand for page furniture wherever they are.
 FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu"}
 MAIN = {"article", "main"}
@@ -34,7 +36,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that need no end tag and hold no others of interest.
-LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "option", "html", "body"} | INLINE
+LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "option", "html", "head", "body"} | INLINE
 # Whole names in class, id and role that mark page furniture, but for numbers at their end. A part of a name says
 # little: "has-sidebar" and "category-social" stand on whole pages and articles.
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -113,7 +115,8 @@ class _Blocks(HTMLParser):
         self._found: list[tuple[str, int, int, tuple[_Element, ...]]] = []
         self._open: list[_Element] = []
         self._opened = 0
-        self._silent: list[str] = []
+        self._silent: list[str] = []  # a silent element and those opened in it
+        self._in_body = False
         self._text: list[str] = []
         self._linked: list[str] = []
         self._in_link = False
@@ -153,15 +156,22 @@ class _Blocks(HTMLParser):
         self._text, self._linked = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in SILENT:
-            self._silent.append(tag)
-        elif tag == "br":
+        if self._silent and (tag == "body" and not self._in_body or tag in MAIN and self._silent[0] in SMALL):
+            self._silent = []
+        self._in_body |= tag == "body"
+        if self._silent or tag in SILENT:
+            if not self._silent:
+                self._end_block()
+            if tag not in VOID:
+                self._silent.append(tag)
+            return
+        if tag == "br":
             self._text.append(" ")
         elif tag == "a":
             self._in_link = True
         if tag not in INLINE and tag != "br":
             self._end_block()
-        if tag in LOOSE or tag in VOID or tag in SILENT:
+        if tag in LOOSE or tag in VOID:
             return
         names = frozenset().union(*(_names(value) for name, value in attrs if value and name in ("class", "id", "role")))
         place = UNKNOWN
@@ -178,8 +188,14 @@ class _Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self._silent:
-            del self._silent[self._silent.index(tag):]
+        if self._silent:
+            if tag in self._silent:
+                at = self._silent.index(tag) if tag in SILENT else len(self._silent) - 1 - self._silent[::-1].index(tag)
+                del self._silent[at:]
+                return
+            if tag in VOID:
+                return
+            self._silent = []  # an element around the silent one ends, and so does that one
         if tag == "a":
             self._in_link = False
         if tag not in INLINE:

@@ -44,6 +44,16 @@ def test_names_do_not_hide_the_article():
     assert main_text.main_texts([beside]) == [f"{LONG} {LONG}"]
 
 
+def test_missing_end_tags_do_not_silence_the_page():
+    for page in (f"<head><title>T</title><body><article>{LONG}</article>",
+                 f"<head><meta charset=utf-8><title>T</title><article>{LONG}</article>",
+                 f"<head><title>T<body><article>{LONG}</article>",
+                 *(f"<body><div><{tag}>Go</div><article>{LONG}</article>" for tag in ("button", "select", "object", "iframe", "noscript")),
+                 f"<body><article><p><select><option>Go</p><p>{LONG}</p></article>",
+                 f"<body><button>Go<article>{LONG}</article>"):
+        assert main_text.main_texts([page]) == [LONG], page
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "<article>cut &lt;b", "x"), (4, "<article>cut &lt;b", "x"), (None, "<![if x]><!-- ", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
