@@ -2,9 +2,11 @@
 
 Documents are bags of five-word shingles weighted by TF-IDF. Improved consistent
 weighted sampling draws SAMPLES shingles per document so that two documents draw
-the same one with a chance equal to their weighted Jaccard similarity. Samples
-are banded; documents that agree in a band are compared exactly, and those at
-least SIMILARITY alike are linked. Classes are the connected components.
+the same one with a chance equal to their weighted Jaccard similarity. As many are
+drawn without weights, for documents that are alike as sets of shingles but repeat
+some of them more or less often. Samples are banded; documents that agree in a band
+are compared exactly, and those at least SIMILARITY alike, weighted or as sets, are
+linked. Classes are the connected components.
 
 All work is done on distinct texts, named by a 64-bit hash, so exact copies cost
 one comparison however many there are. Within a band's bucket each text is first
@@ -28,7 +30,7 @@ from tessera.session import materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 12, 4  # at similarity 0.8 two texts share a band with a chance of 0.998
+BANDS, ROWS = 12, 4  # of each kind of samples; at similarity 0.8 two texts share a band with a chance of 0.998
 SAMPLES = BANDS * ROWS
 # Document frequencies are counted by shingle hash in so many buckets: a bounded table however large the corpus is.
 FREQUENCY_BUCKETS = 1 << 18
@@ -100,6 +102,19 @@ def sample(hashes: np.ndarray, log_weights: np.ndarray, starts: np.ndarray) -> n
     return out
 
 
+def sample_sets(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """SAMPLES shingles of each document drawn without weights, as [documents, SAMPLES] hashes.
+
+    Each is the least by a hash; the two halves of a hash give two orders.
+    """
+    out = np.empty((len(starts), SAMPLES), np.uint64)
+    for s in range(0, SAMPLES, 2):
+        h = _mixed(hashes, (s + 1) * 0x2545F4914F6CDD1D & (1 << 64) - 1)
+        out[:, s] = np.minimum.reduceat(h, starts) >> np.uint64(32)
+        out[:, s + 1] = np.minimum.reduceat(h << np.uint64(32), starts) >> np.uint64(32)
+    return out
+
+
 def _band_hashes(samples: np.ndarray) -> np.ndarray:
     out = np.zeros((len(samples), BANDS), np.uint64)
     for k in range(ROWS):
@@ -149,8 +164,9 @@ def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
     def close(keys: list[int], held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         hashes, times = (np.concatenate(part) for part in zip(*held))
         starts = np.cumsum([0, *(len(h) for h, _ in held[:-1])])
-        bands = _band_hashes(sample(hashes, np.log(_weights(hashes, times, idf)), starts))
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
+        drawn = sample(hashes, np.log(_weights(hashes, times, idf)), starts), sample_sets(hashes, starts)
+        bands = np.concatenate([_band_hashes(samples) for samples in drawn], axis=1)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * bands.shape[1], pa.int32()), pa.array(bands.ravel()))
         sizes = pa.array([len(h) for h, _ in held], pa.int64())
         return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), sizes, lists], ["key", "size", "bands"])
 

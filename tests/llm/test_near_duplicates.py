@@ -80,6 +80,24 @@ def test_chain_of_edits_is_one_class(documents, monkeypatch):
     assert {r.class_id for r in near.near_duplicate_classes(documents(texts)).collect()} == {0}
 
 
+def test_set_samples_agree_as_often_as_sets_are_alike():
+    hashes = np.random.default_rng(5).integers(0, 2 ** 63, (200, 90)).astype(np.uint64)
+    agree = []
+    for row in hashes:
+        drawn = near.sample_sets(np.concatenate([row[:80], row[10:]]), np.array([0, 80]))
+        agree.append((drawn[0] == drawn[1]).mean())
+    assert abs(np.mean(agree) - 70 / 90) < 0.02
+
+
+def test_repeats_do_not_part_texts_alike_as_sets(documents):
+    texts = []
+    for k in range(4):
+        body, line = (" ".join(f"{kind}{k}x{i}" for i in range(n)) for kind, n in (("w", 204), ("line", 12)))
+        texts += [f"{body} {line}", " ".join([body, *[line] * 100])]
+    got = {r.doc_id: r.class_id for r in near.near_duplicate_classes(documents(texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(8)}
+
+
 def test_odd_rows_and_filter(documents, odd_texts):
     docs = documents([(i, t, "en", "web") for i, t in enumerate(odd_texts)] + [(3, "one", "en", "web"), (None, "one", "en", "web")])
     docs = docs.withColumn("words", F.lit(1)).withColumn("class", F.lit(2))
