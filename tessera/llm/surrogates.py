@@ -26,6 +26,18 @@ SECRET_WORDS = r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-
 TITLES = r"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme)\b\.? "
 PASSWORD = SECRET_WORDS + r"[^\s\"']{6,}"
 NAME = TITLES + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+# Phone numbers as written within a country, and with 00 or + and single-digit area codes.
+ALONE, ENDS = r"(?<![\p{L}\p{N}_]|\d[.,/-])", r"(?![.,]?\d|[\p{L}_])"
+PHONES = [
+    r"(?:\+|(?<![\p{L}\p{N}])00)[1-9]\d{0,2}[ .-](?:\(0\)[ .-]?)?(?=\d(?:[ .-]?\d){7,11}(?!\d))\d{1,9}(?:[ .-]?\d{2,9}){0,5}(?!\d)",
+    # French: five pairs, or ten digits together as elsewhere in Europe
+    ALONE + r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,9})" + ENDS,
+    # German and British: area code, then the number in one to five groups
+    ALONE + r"\(?(?=0[1-9](?:[ ()/-]{0,3}\d){6,11}(?!\d))0[1-9]\d{1,4}(?:\) ?| ?[/-] ?| )(?:\d{5,9}(?:[ -]\d{1,4})?|\d{2,4}(?:[ -]\d{2,4}){1,4})" + ENDS,
+    # Spanish: nine digits from 6 on; with a group before or behind, or a unit, they are part of a large number
+    r"(?<![\p{L}\p{N}_]|\d[.,/ -]|[$€£] ?)(?:[6-9]\d\d(?: \d{3} \d{3}|-\d{3}-\d{3}|(?: \d\d){3}|(?:-\d\d){3}|\d{6})"
+    r"|[89]\d \d{3} (?:\d\d \d\d|\d{4}))(?![.,/ -]?\d| ?[%$€£]|[\p{L}_])",
+]
 PATTERN = "|".join([
     PASSWORD,
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -35,6 +47,7 @@ PATTERN = "|".join([
     r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    *PHONES,
     r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[A-Za-z0-9_-]{24,}+",
     NAME,
 ])

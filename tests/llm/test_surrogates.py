@@ -28,6 +28,20 @@ def test_each_kind_is_replaced_in_its_form(documents):
         assert re.fullmatch(form, rows[i]) and rows[i] != text, (text, rows[i])
 
 
+def test_national_phone_numbers(documents):
+    phones = ["06 12 34 56 78", "01.23.45.67.89", "0612345678", "030 1234567", "(030) 1234567", "089/12345678", "0171-1234567", "0221 12 34 56 78",
+              "912 345 678", "612 34 56 78", "91 234 56 78", "612345678", "020 7946 0958", "07911 123456", "+33 6 12 34 56 78", "0049 30 1234567",
+              "+49 30 1234567", "+34 912 345 678"]
+    rows = {r.doc_id: r.text for r in surrogates.replace_entities(documents([f"Tel. {p}, or" for p in phones]), KEY).collect()}
+    for i, phone in enumerate(phones):
+        form = re.sub(r"\d", r"\\d", re.escape(phone))
+        assert re.fullmatch(rf"Tel\. {form}, or", rows[i]) and sum(a != b for a, b in zip(rows[i][5:], phone)) > 4, (phone, rows[i])
+    clean = ["01.02.2024 10:30", "01-02-2024", "2024-05-06 07:08:09", "1 912 345 678 people", "912.345.678", "$912 345 678", "912 345 678 €", "0.6123456789",
+             "in 1998 2003 2010", "10 000 000", "007 2024", "part a_612345678", "3.0612345678", "05/06/2024", "12 345 678", "612 345"]
+    rows = {r.doc_id: r.text for r in surrogates.replace_entities(documents(clean), KEY).collect()}
+    assert rows == dict(enumerate(clean))
+
+
 def test_same_entity_same_surrogate_and_all_distinct(documents):
     texts = [f"card {10 ** 15 + i}" for i in range(300)] + [f"{c}@{d}.org" for c in "abcdefgh" for d in "abcdefgh"]
     texts += ["Card 1000-0000-0000-0007 again", "A@B.org"]
