@@ -1,10 +1,10 @@
 """Replace personal data and secrets by keyed surrogates of the same form.
 
 E-mail and IP addresses, phone, card, account and identity numbers, keys and
-passwords, and names after a title are found by one pattern. Each is replaced
-character by character: digits by digits, letters by letters of the same case,
-script and kind (vowel or consonant), while separators, country codes, top-level
-domains and titles stay. A name keeps its last letter, which carries its gender.
+passwords are found by one pattern. Each is replaced character by character: digits
+by digits, letters by letters of the same case, script and kind (vowel or consonant),
+while separators, country codes and top-level domains stay. Names are found after a
+title and replaced word by word, wherever the document has them (see ``names``).
 
 The replacement depends only on a secret key and the entity's normal form, so one
 entity gets one surrogate in all documents and spellings. Surrogates that two
@@ -19,13 +19,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.names import FEMALE, GIVEN_NAMES, MALE, NAME, name_words
 from tessera.llm.text_statistics import free_name
 from tessera.session import checkpoint_root, materialize, run_id
 
 SECRET_WORDS = r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
-TITLES = r"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme)\b\.? "
 PASSWORD = SECRET_WORDS + r"[^\s\"']{6,}"
-NAME = TITLES + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 # Phone numbers as written within a country, and with 00 or + and single-digit area codes.
 ALONE, ENDS = r"(?<![\p{L}\p{N}_]|\d[.,/-])", r"(?![.,]?\d|[\p{L}_])"
 PHONES = [
@@ -49,10 +48,9 @@ PATTERN = "|".join([
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     *PHONES,
     r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[A-Za-z0-9_-]{24,}+",
-    NAME,
 ])
 # What stays in front of a replaced value and behind it.
-KEPT_BEFORE = rf"^(?:{SECRET_WORDS}|{TITLES}|\+\d{{1,2}}(?=[ .(-]))"
+KEPT_BEFORE = rf"^(?:{SECRET_WORDS}|\+\d{{1,2}}(?=[ .(-]))"
 KEPT_AFTER = r"(?<=@.{1,250})\.\p{L}+$"
 
 # Letters that replace letters of the same group, by pattern of the group.
@@ -83,10 +81,9 @@ def _parts(match: Column) -> tuple[Column, Column, Column]:
 
 def entity_of(match: Column) -> Column:
     """The normal form shared by all spellings of an entity: lower case, and digits only for numbers."""
-    before, value, after = _parts(match)
+    _, value, after = _parts(match)
     number = ~match.rlike(r"\p{L}") & ~value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$")
-    kind = F.when(before.rlike(TITLES), "name:").otherwise("")
-    return F.concat(kind, F.when(number, F.regexp_replace(value, r"\D", "")).otherwise(F.lower(F.concat(value, after))))
+    return F.when(number, F.regexp_replace(value, r"\D", "")).otherwise(F.lower(F.concat(value, after)))
 
 
 def _replace_letters(value: Column, seed: Column, alphabets: list[tuple[str, str]]) -> Column:
@@ -116,48 +113,99 @@ def surrogate(match: Column, key: str, draw: Column) -> Column:
 
 def _put(x: Column) -> Column:
     """The surrogate from a match's parts and seed."""
-    value, seed, named = x["value"], x["seed"], x["before"].rlike(TITLES)
+    value, seed = x["value"], x["seed"]
     octets = F.concat_ws(".", *[(F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1).cast("string") for i in range(4)])
-    body = F.when(named, F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(value)
-    last = F.when(named, F.right(value, F.lit(1))).otherwise("")
-    letters = (F.when(value.rlike("^[0-9a-fA-F]{16,}$"), _replace_letters(body, seed, HEX))
-               .otherwise(_replace_letters(body, seed, ALPHABETS)))
+    letters = (F.when(value.rlike("^[0-9a-fA-F]{16,}$"), _replace_letters(value, seed, HEX))
+               .otherwise(_replace_letters(value, seed, ALPHABETS)))
     wider = F.when(x["widen"] & F.concat(value, x["after"]).rlike(r"\p{L}"),
                    F.translate(F.substring(seed, 1, 6), "0123456789", "ghijklmnop")).otherwise("")
-    put = F.when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), octets).otherwise(F.concat(letters, wider, last))
+    put = F.when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), octets).otherwise(F.concat(letters, wider))
     return F.concat(x["before"], put, x["after"])
 
 
 def _matches(text: str) -> Column:
-    """All matches of PATTERN; texts without digits and @ can only match two of its parts."""
+    """All matches of PATTERN; texts without digits and @ can only match its first part."""
     found = lambda pattern: F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
-    return F.when(F.col(text).rlike("[0-9@]"), found(PATTERN)).otherwise(found(f"{PASSWORD}|{NAME}"))
+    return F.when(F.col(text).rlike("[0-9@]"), found(PATTERN)).otherwise(found(PASSWORD))
 
 
-def repeated_draws(mentions: DataFrame, key: str) -> DataFrame:
-    """Entities whose first surrogate was not free, with the draw that is: entity, draw.
+def distinct_draws(entities: DataFrame, form: Callable[[Column], Column]) -> DataFrame:
+    """The first draw of each entity whose surrogate is free: entity, draw.
 
-    ``mentions`` has a column ``match``. A surrogate is free if no other entity
-    has it and it is not an entity of the corpus itself.
+    ``entities`` has unique values ``entity`` and what ``form`` needs to give the
+    normal form of a draw's surrogate. A surrogate is free if no other entity has
+    it and it is not an entity of the corpus itself.
     """
-    entities = materialize(mentions.groupBy(entity_of(F.col("match")).alias("entity")).agg(F.min("match").alias("match")))
     known = entities.select(F.col("entity").alias("form"))
     pending, settled = entities.withColumn("draw", F.lit(0)), None
     for _ in range(MAX_DRAWS):
-        drawn = materialize(pending.withColumn("form", entity_of(surrogate(F.col("match"), key, F.col("draw")))))
+        drawn = materialize(pending.withColumn("form", form(F.col("draw"))))
         taken = known if settled is None else known.union(settled.select("form"))
         free = drawn.join(taken, "form", "left_anti")
         first = free.groupBy("form").agg(F.min("entity").alias("entity"))
         won = materialize(free.join(first, ["form", "entity"], "left_semi").select("entity", "form", "draw"))
         settled = won if settled is None else settled.union(won)
-        pending = materialize(drawn.join(won, "entity", "left_anti").select("entity", "match", F.col("draw") + 1).toDF("entity", "match", "draw"))
+        pending = materialize(drawn.join(won, "entity", "left_anti").withColumn("draw", F.col("draw") + 1).drop("form"))
         if pending.isEmpty():
-            return settled.filter("draw > 0").select("entity", "draw")
+            return settled.select("entity", "draw")
     raise ValueError(f"no distinct surrogates after {MAX_DRAWS} draws")
 
 
+def repeated_draws(mentions: DataFrame, key: str) -> DataFrame:
+    """Entities among the column ``match`` whose first surrogate was not free, with the draw that is: entity, draw."""
+    entities = materialize(mentions.groupBy(entity_of(F.col("match")).alias("entity")).agg(F.min("match").alias("match")))
+    return distinct_draws(entities, lambda draw: entity_of(surrogate(F.col("match"), key, draw))).filter("draw > 0")
+
+
+def name_surrogate(kind: Column, word: Column, key: str, draw: Column) -> Column:
+    """The ``draw``-th surrogate of a word of a name.
+
+    A given name becomes another one of its gender and script, with a second part
+    once the list may have run out. A surname keeps its last letter, which can
+    carry its gender.
+    """
+    seed = F.sha2(F.concat_ws("|", F.lit(key), kind, F.lower(word), draw.cast("string")), 256)
+    wide = draw >= WIDEN_AFTER
+    letters = F.concat(_replace_letters(F.substring(word, F.lit(1), F.length(word) - 1), seed, ALPHABETS),
+                       F.when(wide, F.translate(F.substring(seed, 1, 4), "0123456789", "ghijklmnop")).otherwise(""), F.right(word, F.lit(1)))
+    names = F.lit(None).cast("array<string>")
+    for script, lists in GIVEN_NAMES.items():
+        for gender in (FEMALE, MALE):
+            names = F.when((kind == gender) & word.rlike(script), F.array(*map(F.lit, lists[gender]))).otherwise(names)
+
+    def put(x: Column) -> Column:
+        given = F.get(x["others"], F.pmod(F.xxhash64(x["seed"]), F.size(x["others"])).cast("int"))
+        return F.when(x["others"].isNull(), x["letters"]).when(wide, F.concat_ws("-", given, x["letters"])).otherwise(given)
+
+    return _let(F.struct(F.array_remove(names, word).alias("others"), letters.alias("letters"), seed.alias("seed")), put)
+
+
+def replace_names(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """``docs`` with the names that follow a title replaced, there and wherever else the same document has them."""
+    spark, columns = docs.sparkSession, docs.columns
+    name, put = free_name(docs, "_text_key"), free_name(docs, "_names")
+    named = docs.filter(F.col(text).rlike(NAME)).select(F.xxhash64(text).alias(name), F.explode(name_words(F.col(text))).alias("found"))
+    words = materialize(named.select(name, "found.kind", "found.word").distinct().withColumn("entity", F.concat_ws(":", "kind", F.lower("word"))))
+    entities = materialize(words.groupBy("entity").agg(F.min("kind").alias("kind"), F.min("word").alias("word")))
+    made = lambda draw: name_surrogate(F.col("kind"), F.col("word"), key, draw)
+    # Surrogates of given names are common names, so they may occur in the corpus; they only differ from one another.
+    taken = F.when(F.col("kind").isin(FEMALE, MALE), F.lit("new ")).otherwise("")
+    draws = distinct_draws(entities, lambda draw: F.concat(taken, F.col("kind"), F.lit(":"), F.lower(made(draw))))
+    settled = entities.join(draws, "entity").select("entity", made(F.col("draw")).alias("new"))
+    folder = f"{checkpoint_root(spark)}/names-{run_id()}"
+    # A word that is both a given name and a surname in a document gets one surrogate there.
+    words.join(settled, "entity").groupBy(name, "word").agg(F.min_by("new", "kind").alias("new")).groupBy(name).agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "new"))).alias(put)).write.parquet(folder)
+    marked = docs.withColumn(name, F.xxhash64(text)).join(spark.read.parquet(folder), name, "left")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys(put), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    new = F.transform(F.regexp_extract_all(F.col(text), pattern, F.lit(0)), lambda word: F.element_at(F.col(put), word))
+    joined = F.array_join(F.zip_with(F.split(F.col(text), pattern, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    return marked.withColumn(text, F.when(F.col(put).isNotNull(), joined).otherwise(F.col(text))).select(*columns)
+
+
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every detected entity in ``text`` replaced; all else, and null texts, unchanged."""
+    docs = replace_names(docs, key, text)
     spark, columns = docs.sparkSession, docs.columns
     name = free_name(docs, "_text_key")
     found = docs.select(F.xxhash64(text).alias(name), F.explode(_matches(text)).alias("match"))

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tessera.llm import surrogates
+from tessera.llm.names import FEMALE, GIVEN_NAMES, MALE
 
 KEY = "test key"
 
@@ -20,7 +21,7 @@ def test_each_kind_is_replaced_in_its_form(documents):
         "7536784127813050 4845168114407329": r"\d{16} \d{16}",
         'TOKEN = "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"!!': r'TOKEN = "[0-9A-F]{40}"!!',
         "password: hunter22x then": r"password: [a-z]{6}\d\d[a-z] then",
-        "Mrs. Anna Kovacs said": r"Mrs\. [A-Z][a-z]{3} [A-Z][a-z]{4}s said",
+        "Mrs. Anna Kovacs said": r"Mrs\. [A-Z][a-z]+ [A-Z][a-z]{4}s said",
         "id 123-45-6789": r"id \d{3}-\d\d-\d{4}",
     }
     rows = {r.doc_id: r.text for r in surrogates.replace_entities(documents(list(cases)), KEY).collect()}
@@ -28,6 +29,26 @@ def test_each_kind_is_replaced_in_its_form(documents):
         assert re.fullmatch(form, rows[i]) and rows[i] != text, (text, rows[i])
 
 
+def test_names_keep_gender_and_stay_the_same_person(documents):
+    texts = ["Mr John Smith came. Mr Smith sat; Smith's friend called John Smith. Smithson and Johnny left.",
+             "Mrs. Anna Kovacs and Dr. Maria Smith", "Frau Zelda Kovacs", "Smith alone"]
+    rows = {r.doc_id: r.text for r in surrogates.replace_entities(documents(texts), KEY).collect()}
+    john, smith = re.match(r"Mr (\w+) (\w+) came", rows[0]).groups()
+    assert rows[0] == f"Mr {john} {smith} came. Mr {smith} sat; {smith}'s friend called {john} {smith}. Smithson and Johnny left."
+    anna, kovacs, maria, other = re.fullmatch(r"Mrs\. (\w+) (\w+) and Dr\. (\w+) (\w+)", rows[1]).groups()
+    zelda, same = re.fullmatch(r"Frau (\w+) (\w+)", rows[2]).groups()
+    latin = GIVEN_NAMES[r"^\p{IsLatin}"]
+    assert john in latin[MALE] and {anna, maria, zelda} <= set(latin[FEMALE]) and len({anna, maria, zelda}) == 3
+    assert (other, same) == (smith, kovacs) and not {john, smith, anna, kovacs} & {"John", "Smith", "Anna", "Kovacs"}
+    assert rows[3] == texts[3]
+
+
+def test_many_given_names_stay_distinct(documents):
+    texts = [f"Mrs {a}{b}{c}a Berg" for a in "BCDFGKLMN" for b in "aeiou" for c in "lmnrs"]
+    made = [r.text for r in surrogates.replace_entities(documents(texts), KEY).collect()]
+    assert len(set(made)) == len(texts) and not set(made) & set(texts)
+
+
 def test_national_phone_numbers(documents):
     phones = ["06 12 34 56 78", "01.23.45.67.89", "0612345678", "030 1234567", "(030) 1234567", "089/12345678", "0171-1234567", "0221 12 34 56 78",
               "912 345 678", "612 34 56 78", "91 234 56 78", "612345678", "020 7946 0958", "07911 123456", "+33 6 12 34 56 78", "0049 30 1234567",
