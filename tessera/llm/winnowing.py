@@ -33,8 +33,9 @@ def _from(items: Column, start: int) -> Column:
 
 def _rolled(words: Column) -> Column:
     """One hash per run of GRAM words; a text with fewer words is filled up to a single run."""
-    missing = F.when(F.size(words) > 0, GRAM - F.size(words)).otherwise(0)
-    filled = F.concat(F.transform(words, lambda w: F.xxhash64(w)), F.array_repeat(F.lit(0).cast("bigint"), missing))
+    def fill(hashes: Column) -> Column:
+        missing = F.when(F.size(hashes) > 0, GRAM - F.size(hashes)).otherwise(0)
+        return F.concat(hashes, F.array_repeat(F.lit(0).cast("bigint"), missing))
 
     def roll(hashes: Column) -> Column:
         grams = hashes
@@ -42,7 +43,7 @@ def _rolled(words: Column) -> Column:
             grams = F.zip_with(grams, _from(hashes, step), lambda gram, word: F.shiftleft(gram, SHIFT).bitwiseXOR(word))
         return F.slice(grams, 1, F.greatest(F.size(hashes) - GRAM + 1, F.lit(0)))
 
-    return _let(filled, roll)
+    return _let(_let(F.transform(words, lambda w: F.xxhash64(w)), fill), roll)
 
 
 def _smallest(keys: Column, width: int = WINDOW) -> Column:

@@ -47,12 +47,12 @@ def test_long_shared_passages_share_a_mark_inside(documents):
     rng = random.Random(5)
     def some(n: int) -> list:
         return [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
-    for _ in range(20):
-        passage, before, other = some(GUARANTEE), some(rng.randrange(30)), some(rng.randrange(30))
-        one, two = before + passage + some(9), other + passage + some(4)
-        found = marked(documents, [" ".join(one), " ".join(two)])
-        inside = {h for h, at in found[0] if len(before) <= at <= len(before) + WINDOW - 1}
-        assert inside & {h for h, at in found[1] if len(other) <= at <= len(other) + WINDOW - 1}
+    cases = [(some(GUARANTEE), some(rng.randrange(30)), some(rng.randrange(30))) for _ in range(20)]
+    found = marked(documents, [" ".join(w) for shared, one, two in cases for w in (one + shared + some(9), two + shared + some(4))])
+    for i, (_, one, two) in enumerate(cases):
+        inside = [{h for h, at in found[2 * i + j] if len(before) <= at < len(before) + WINDOW}
+                  for j, before in enumerate((one, two))]
+        assert inside[0] & inside[1]
 
 
 @pytest.mark.parametrize("one, other, like", [
