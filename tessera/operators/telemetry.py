@@ -40,10 +40,12 @@ BRONZE_SCHEMA = T.StructType([
     T.StructField("event_name", T.StringType()),
     T.StructField("event_timestamp_utc", T.TimestampType()),
     T.StructField("file_name", T.StringType()),
+    T.StructField("time_text", T.StringType()),
     T.StructField("p_ingest_date_utc", T.DateType()),
     T.StructField("p_ingest_hour_utc", T.IntegerType()),
 ])
-BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
+# The published columns; the table also keeps the time as written, which is part of an event's identity.
+BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields if f.name != "time_text"]
 
 SILVER_COLUMNS = ["user_id", "ts", "session_id", "seq", "event_name", "version", "device", "feature",
                   "experiment", "variant", "install_source", "p_ingest_date_utc", "p_ingest_hour_utc"]
@@ -88,14 +90,14 @@ def in_folder_hours(lines: DataFrame, start: dt.datetime, end: dt.datetime) -> D
 
 
 def telemetry_bronze(lines: DataFrame) -> DataFrame:
-    """Type and enrich log lines into the 10 bronze columns; one row per line, repeats kept."""
+    """Type and enrich log lines into the bronze table's columns; one row per line, repeats kept."""
     path = F.col("file_path")
     return lines.select(
         F.col("category"), F.col("body_message"), F.col("session_id").alias("title_session_id"),
         F.col("transaction_id").alias("title_transaction_id"), F.col("service_name"),
         logs.event_name(F.col("body_message")).alias("event_name"),
         logs.event_time(F.col("time_stamp")).alias("event_timestamp_utc"),
-        path.alias("file_name"), logs.folder_date(path).alias("p_ingest_date_utc"),
+        path.alias("file_name"), F.col("time_stamp").alias("time_text"), logs.folder_date(path).alias("p_ingest_date_utc"),
         logs.folder_hour(path).alias("p_ingest_hour_utc"))
 
 
@@ -162,6 +164,13 @@ def event_key(*cols: Column) -> Column:
     return F.sha2(F.to_json(F.array(*cols)), 256)
 
 
+def delivered_events(lines: DataFrame) -> DataFrame:
+    """One row per parsable event and folder hour that delivered it."""
+    return (lines.select(*EVENT_KEY, logs.folder_instant(F.col("file_path")).alias("folder_hour"))
+                 .where(logs.event_time(F.col("time_stamp")).isNotNull()
+                        & logs.is_complete_body(F.col("body_message"))).distinct())
+
+
 def distinct_events(lines: DataFrame) -> DataFrame:
     """One row per parsable event (valid time, complete body), in its earliest folder hour.
 
@@ -230,16 +239,10 @@ def silver_events(lines: DataFrame, with_key: bool = False, extra: tuple[str, ..
     return events if with_key else events.drop("event_key")
 
 
-# Event time rendered back to the client format, for bronze rows that keep only the parsed time.
-TIME_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'"
-
-
 def bronze_as_lines(bronze: DataFrame) -> DataFrame:
-    """Bronze rows back in line form, marker rows dropped; the time text is re-rendered from the parsed time."""
+    """Bronze rows back in line form, marker rows dropped."""
     return (bronze.where(F.coalesce(F.col("category") != logs.EMPTY_HOUR, F.lit(True)))
-                  .select(F.col("file_name").alias("file_path"), "category",
-                          F.coalesce(F.date_format("event_timestamp_utc", TIME_TEXT_FORMAT), F.lit("-"))
-                          .alias("time_stamp"),
+                  .select(F.col("file_name").alias("file_path"), "category", F.col("time_text").alias("time_stamp"),
                           "service_name", F.col("title_session_id").alias("session_id"),
                           F.col("title_transaction_id").alias("transaction_id"), "body_message"))
 

@@ -347,3 +347,50 @@ def player_dimension(events: DataFrame) -> DataFrame:
         F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.count(F.lit(1)).alias("events"),
         F.countDistinct(F.when(F.col("session_id") != "", F.col("session_id"))).alias("sessions"),
         first_version.alias("first_version"), first_source.alias("first_install_source"))
+
+
+def _first(text: Column, rank: Column) -> Column:
+    return F.struct("ts", "seq", rank.cast("array<int>").alias("rank"), text.alias("text"))
+
+
+def daily_activity(events: DataFrame) -> DataFrame:
+    """Events per day, user, session, reported version and device: small partial results that can be merged.
+
+    The three dimensions follow from these rows (``merged_...``), so an hour of new
+    events only needs the days it touches counted again.
+    """
+    report, device = F.col("event_name") == SOFTWARE_VERSION, F.col("event_name").isin(SOFTWARE_VERSION, DEVICE_INFO)
+    source = F.lower(F.trim("install_source"))
+    rows = events.select(
+        "user_id", "session_id", F.when(report, F.col("version")).alias("version"), F.when(device, F.col("device")).alias("device"),
+        "ts", F.when(report, _first(F.col("version"), version_parts(F.col("version")))).alias("report"),
+        F.when(source.isNotNull(), _first(source, F.lit(None))).alias("source"), F.to_date("ts").alias("event_date"))
+    return rows.groupBy("event_date", "user_id", "session_id", "version", "device").agg(
+        F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        F.min("report").alias("first_report"), F.min("source").alias("first_source"))
+
+
+def _seen(activity: DataFrame, by: str) -> DataFrame:
+    return activity.where(F.col(by).isNotNull()).groupBy(by).agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.countDistinct("user_id").alias("users"))
+
+
+def merged_versions(activity: DataFrame) -> DataFrame:
+    """``version_dimension`` from daily activity."""
+    parts = version_parts(F.col("version"))
+    order = F.dense_rank().over(Window.orderBy(parts)).cast("int")  # one row per version
+    return _seen(activity, "version").select("version", parts.alias("parts"), order.alias("version_order"),
+                                             "first_seen", "last_seen", "users")
+
+
+def merged_devices(activity: DataFrame) -> DataFrame:
+    """``device_dimension`` from daily activity."""
+    return _seen(activity, "device")
+
+
+def merged_players(activity: DataFrame) -> DataFrame:
+    """``player_dimension`` from daily activity."""
+    return activity.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("events").alias("events"),
+        F.countDistinct(F.when(F.col("session_id") != "", F.col("session_id"))).alias("sessions"),
+        F.min("first_report")["text"].alias("first_version"), F.min("first_source")["text"].alias("first_install_source"))

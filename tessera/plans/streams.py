@@ -28,7 +28,7 @@ def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     target, checkpoint = _paths(spark, source_dir, "bronze")
     streaming.stream_bronze(streaming.parquet_line_stream(spark, source_dir, LINE_FILES), target, checkpoint)
-    return tables.read_table(spark, BRONZE, target)
+    return tables.read_table(spark, BRONZE, target).select(*tm.BRONZE_COLUMNS)
 
 
 def stream_silver_events(spark: SparkSession, source_dir: str) -> DataFrame:

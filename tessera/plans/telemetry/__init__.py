@@ -17,14 +17,15 @@ from tessera.functions import logs
 from tessera.operators import telemetry as tm
 from tessera.operators import versions as vs
 from tessera.plans import table_path
-from tessera.plans.telemetry import merges
+from tessera.plans.telemetry import merges, refresh
 from tessera.plans.telemetry.specs import BRONZE, HISTORY, SILVER
-from tessera.session import lake_root, materialize, use_utc
+from tessera.session import lake_root, materialize, run_id, use_utc
 from tessera.sources import tables
 
 UTC = dt.timezone.utc
 # Default parameters of the scheduled runs.
 HOUR = dt.datetime(2024, 3, 6, 18, tzinfo=UTC)
+REFRESH_HOUR = dt.datetime(2024, 3, 25, 14, tzinfo=UTC)
 BACKFILL_START = dt.datetime(2024, 3, 1, 0, tzinfo=UTC)
 BACKFILL_END = dt.datetime(2024, 3, 30, 23, tzinfo=UTC)
 MARKER_START = dt.datetime(2024, 3, 1, 0, tzinfo=UTC)
@@ -59,8 +60,7 @@ def bronze_rows(spark: SparkSession, line_rows: DataFrame, start: dt.datetime, e
 def write_bronze(spark: SparkSession, rows: DataFrame, location: str) -> None:
     """Replace the bronze hours present in ``rows``, each hour's rows clustered by event name."""
     tables.ensure_table(spark, BRONZE, location)
-    clustered = tables.cluster_slice(rows, [*BRONZE.partition_by, "event_name"])
-    tables.write_slice(clustered, BRONZE, location, mode="overwrite")
+    tables.write_slice(rows, BRONZE, location, mode="overwrite")
 
 
 def bronze_hour_job(spark: SparkSession, source_dir: str, hour: dt.datetime = HOUR) -> DataFrame:
@@ -71,7 +71,7 @@ def bronze_hour_job(spark: SparkSession, source_dir: str, hour: dt.datetime = HO
     rows = bronze_rows(spark, candidates, hour, hour)
     write_bronze(spark, rows, location)
     return (tables.read_table(spark, BRONZE, location)
-                  .where(tables.slice_filter("hour_slice", date=hour.date(), hour=hour.hour)))
+                  .where(tables.slice_filter("hour_slice", date=hour.date(), hour=hour.hour)).select(*tm.BRONZE_COLUMNS))
 
 
 FINISHED = "finished"
@@ -120,7 +120,7 @@ def bronze_backfill_job(spark: SparkSession, source_dir: str, start: dt.datetime
     inst = F.make_timestamp(F.year("p_ingest_date_utc"), F.month("p_ingest_date_utc"),
                             F.dayofmonth("p_ingest_date_utc"), F.col("p_ingest_hour_utc"), F.lit(0), F.lit(0),
                             F.lit("UTC"))
-    return table.where(inst.between(F.lit(start), F.lit(end)))
+    return table.where(inst.between(F.lit(start), F.lit(end))).select(*tm.BRONZE_COLUMNS)
 
 
 def bronze_slice_read(spark: SparkSession, source_dir: str, start: dt.date = SLICE_START,
@@ -177,6 +177,35 @@ def telemetry_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, SILVER, location).select(*tm.SILVER_COLUMNS)
 
 
+def silver_slice_job(spark: SparkSession, source_dir: str, hour: dt.datetime = HOUR) -> DataFrame:
+    """Merge one folder hour into a silver table that holds all other hours, earlier and later.
+
+    Files that were sent again stand in two hours; each of their events stays
+    once, in the earlier one, whichever hour is merged last.
+    """
+    use_utc(spark)
+    again = spark.read.schema(tm.LINE_SCHEMA).parquet(table_path(source_dir, "log_redeliveries")).select(*tm.LINE_COLUMNS)
+    lake = refresh.Lake(spark, f"{lake_root(spark, source_dir)}/slices-{run_id()}")
+    refresh.replace_bronze(lake, tm.telemetry_bronze(lines(spark, source_dir).unionByName(again)), F.lit(True))
+    slice_hour = tables.slice_filter("hour_slice", date=hour.date(), hour=hour.hour)
+    refresh.merge_slice(lake, ~slice_hour)
+    return refresh.merge_slice(lake, slice_hour).select(*tm.SILVER_COLUMNS)
+
+
+def hourly_refresh_job(spark: SparkSession, source_dir: str, hour: dt.datetime = REFRESH_HOUR) -> DataFrame:
+    """Bring all telemetry tables up to date with one newly delivered folder hour and report what changed.
+
+    The tables are first built from the hours before it, in a folder of this run.
+    """
+    source, before = lines(spark, source_dir), hour - dt.timedelta(hours=1)
+    lake = refresh.Lake(spark, f"{lake_root(spark, source_dir)}/refresh-{run_id()}")
+    earlier = tm.telemetry_bronze(tm.in_folder_hours(source, dt.datetime(1970, 1, 1, tzinfo=UTC), before))
+    refresh.refresh(lake, earlier, ~tables.slice_filter("hour_slice", date=hour.date(), hour=hour.hour))
+    delivered = source.where(F.col("file_path").contains(f"/{hour:%Y/%m/%d/%H}/"))
+    return refresh.refresh(lake, bronze_rows(spark, delivered, hour, hour),
+                           tables.slice_filter("hour_slice", date=hour.date(), hour=hour.hour))
+
+
 def stored_events(spark: SparkSession, silver_location: str) -> DataFrame:
     """Events from a silver table written by ``silver_job``, for the version analytics.
 

@@ -14,11 +14,12 @@ BRONZE = TableSpec(
     name="telemetry.bronze_log_lines",
     schema=BRONZE_SCHEMA,
     partition_by=PARTITIONS,
+    cluster_by=("event_name",),
     comment="Every delivered log line, typed, partitioned by the hour folder it arrived in",
     comments={"category": "log category, EMPTY_HOUR on a marker row for an hour with no lines",
               "event_name": "Name of a complete body, else null",
               "event_timestamp_utc": "event time, null when unparsable",
-              "file_name": "file the line was read from",
+              "file_name": "file the line was read from", "time_text": "event time as the client wrote it",
               "p_ingest_date_utc": "date of the delivery folder", "p_ingest_hour_utc": "hour of the delivery folder"},
 )
 
@@ -59,3 +60,58 @@ FACT_VERSION_DAILY = TableSpec(
     partition_by=("event_date",),
     comment="Events and sessions per day, user, version in effect and device in effect",
 )
+
+DELIVERIES = TableSpec(
+    name="telemetry.silver_deliveries",
+    schema=T.StructType([T.StructField("event_key", T.StringType()), T.StructField("ts", T.TimestampType()),
+                         T.StructField("p_ingest_hour_utc", T.IntegerType()), T.StructField("p_ingest_date_utc", T.DateType())]),
+    partition_by=PARTITIONS[:1],
+    comment="Every folder hour that delivered an event, one row per event and hour",
+)
+
+_FIRST = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("seq", T.LongType()),
+                       T.StructField("rank", T.ArrayType(T.IntegerType())), T.StructField("text", T.StringType())])
+
+DAILY_ACTIVITY = TableSpec(
+    name="telemetry.gold_daily_activity",
+    schema=T.StructType([
+        T.StructField("user_id", T.LongType()), T.StructField("session_id", T.StringType()),
+        T.StructField("version", T.StringType()), T.StructField("device", T.StringType()),
+        T.StructField("events", T.LongType()), T.StructField("first_seen", T.TimestampType()),
+        T.StructField("last_seen", T.TimestampType()), T.StructField("first_report", _FIRST),
+        T.StructField("first_source", _FIRST), T.StructField("event_date", T.DateType())]),
+    partition_by=("event_date",),
+    comment="Events per day, user, session, reported version and device, from which the dimensions are merged",
+)
+
+VERSION_DIMENSION = TableSpec(
+    name="telemetry.gold_version_dimension",
+    schema=T.StructType([
+        T.StructField("version", T.StringType()), T.StructField("parts", T.ArrayType(T.IntegerType())),
+        T.StructField("version_order", T.IntegerType()), T.StructField("first_seen", T.TimestampType()),
+        T.StructField("last_seen", T.TimestampType()), T.StructField("users", T.LongType()),
+        T.StructField("major", T.IntegerType())]),
+    partition_by=("major",),
+    comment="Every reported version with its order, first and last sighting and reporting users",
+)
+
+DEVICE_DIMENSION = TableSpec(
+    name="telemetry.gold_device_dimension",
+    schema=T.StructType([
+        T.StructField("device", T.StringType()), T.StructField("first_seen", T.TimestampType()),
+        T.StructField("last_seen", T.TimestampType()), T.StructField("users", T.LongType()),
+        T.StructField("device_bucket", T.IntegerType())]),
+    partition_by=("device_bucket",),
+    comment="Every reported device with first and last sighting and users",
+)
+
+PLAYER_DIMENSION = TableSpec(
+    name="telemetry.gold_player_dimension",
+    schema=T.StructType([
+        T.StructField("user_id", T.LongType()), T.StructField("first_seen", T.TimestampType()),
+        T.StructField("last_seen", T.TimestampType()), T.StructField("events", T.LongType()),
+        T.StructField("sessions", T.LongType()), T.StructField("first_version", T.StringType()),
+        T.StructField("first_install_source", T.StringType()), T.StructField("user_bucket", T.IntegerType())]),
+    partition_by=("user_bucket",),
+    comment="One row per user with first and last activity, first version and install source, events and sessions",
+)

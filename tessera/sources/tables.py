@@ -30,13 +30,14 @@ from tessera.session import run_id
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table: name, typed and commented columns, partition columns."""
+    """A declared table: name, typed and commented columns, partition columns and the columns its files are sorted by."""
 
     name: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
     comment: str = ""
     comments: dict[str, str] = field(default_factory=dict)
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -51,8 +52,12 @@ def balanced(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Group rows by partition value before a partitioned write, so each value gets few files.
 
     ``rebalance`` lets adaptive execution split a huge partition value over
-    several tasks, so one hot hour or key never lands in a single writer.
+    several tasks, so one hot hour or key never lands in a single writer. A
+    clustered table is split and sorted by range instead, so that each file of a
+    partition holds a narrow range of the clustering columns.
     """
+    if spec.cluster_by:
+        return cluster_slice(df, [*spec.partition_by, *spec.cluster_by])
     return df.hint("rebalance", *spec.partition_by) if spec.partition_by else df
 
 

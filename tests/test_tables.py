@@ -154,7 +154,7 @@ def test_read_hourly_logs_skips_missing_folders(spark, scratch):
 
 def test_backfill_resumes_without_duplicating_hours(spark, small):
     from tessera.plans import telemetry
-    from tessera.plans.telemetry.specs import BRONZE
+    from tessera.operators import telemetry as tm
 
     start = dt.datetime(2024, 3, 1, 0, tzinfo=dt.timezone.utc)
     end = dt.datetime(2024, 3, 2, 23, tzinfo=dt.timezone.utc)
@@ -166,7 +166,7 @@ def test_backfill_resumes_without_duplicating_hours(spark, small):
     assert {r["p_ingest_hour_utc"] for r in again.collect()} == set(range(24))
     markers = again.where(F.col("category") == "EMPTY_HOUR")
     assert markers.groupBy("p_ingest_date_utc", "p_ingest_hour_utc").count().where("count > 1").count() == 0
-    assert BRONZE.columns == first.columns
+    assert tm.BRONZE_COLUMNS == first.columns
 
 
 def test_finished_backfill_takes_lines_delivered_later(spark, small, scratch):
