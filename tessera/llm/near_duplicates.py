@@ -173,9 +173,14 @@ def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return texts.mapInArrow(run, "key bigint, size bigint, bands array<bigint>").dropDuplicates(["key"])
 
 
+def _hashed(texts: DataFrame) -> DataFrame:
+    """Each text's key and hashed words."""
+    return texts.select("key", F.transform(words_of(F.lower("text")), lambda w: F.xxhash64(w)).alias("words"))
+
+
 def _chosen(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Words of the texts that ``keys`` names, one row per text."""
-    return texts.join(keys.distinct(), "key", "left_semi").dropDuplicates(["key"])
+    """Hashed words of the texts that ``keys`` names, one row per text. Texts are smaller than their hashes, so they are sent."""
+    return _hashed(texts.join(keys.distinct(), "key", "left_semi").dropDuplicates(["key"]))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
@@ -267,10 +272,11 @@ def text_key(text: str = "text") -> Column:
 def text_classes(texts: DataFrame) -> DataFrame:
     """Classes of near-duplicate texts that have more than one: key and class, itself a key.
 
-    ``texts`` has the keys and hashed words of all texts; it is read several times.
+    ``texts`` has the keys of all texts and the texts; it is read several times.
     """
-    idf = inverse_frequencies(texts)
-    bands = materialize(signatures(texts, idf)).select("key", "size", F.posexplode("bands").alias("band", "bucket"))
+    hashed = _hashed(texts)
+    idf = inverse_frequencies(hashed)
+    bands = materialize(signatures(hashed, idf)).select("key", "size", F.posexplode("bands").alias("band", "bucket"))
     leaders = bands.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("leader")).filter("n > 1").drop("n")
     members = materialize(bands.join(leaders, ["band", "bucket"]))
     pairs = members.select(F.col("leader").alias("a"), F.col("key").alias("b")).filter("a < b").distinct()
@@ -286,8 +292,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     class, as nothing says that they are copies. A row without a doc_id gets the
     class of its text, which is null if no row of it has an id.
     """
-    words = F.transform(words_of(F.lower("text")), lambda w: F.xxhash64(w))
-    texts = docs.select(text_key().alias("key"), words.alias("words"))
+    texts = docs.select(text_key().alias("key"), "text")
     rows = docs.select("doc_id", F.when(F.length(F.trim(F.translate("text", "\t\n\x0b\f\r", "     "))) > 0, text_key()).alias("key"))
     named = materialize(rows.join(text_classes(texts), "key", "left").select(
         "doc_id", F.coalesce("class", "key").alias("class")))
