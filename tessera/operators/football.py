@@ -97,6 +97,25 @@ def explode_running_competitions(answers: DataFrame) -> DataFrame:
                        F.col("rc.type").alias("competition_type"), F.col("rc.emblem").alias("competition_emblem"))
 
 
+def membership_conflicts(answers: DataFrame) -> DataFrame:
+    """Pairs of competition and team of which only one side knows the other.
+
+    ``roster_only``: a roster of the competition lists the team, whose running
+    competitions never include it. ``running_only``: the team claims the competition
+    (in the rosters named by ``claimed_in``), but no roster of it lists the team.
+    Competitions without a roster are left out; an empty roster counts. Null ids are ignored.
+    """
+    pair, own = ["competition_id", "team_id"], F.col("competition.id")
+    rows = roster_team_rows(answers).where("t.id is not null")
+    known = answers.select(parsed(F.col("body"), ROSTERS)["competition"]["id"].alias("competition_id")).distinct()
+    rostered = rows.select(own.alias("competition_id"), F.col("t.id").alias("team_id")).distinct().withColumn("rostered", F.lit(True))
+    claims = (rows.select(own.alias("roster"), F.col("t.id").alias("team_id"), F.explode("t.runningCompetitions.id").alias("competition_id"))
+              .groupBy(*pair).agg(F.array_sort(F.collect_set("roster")).alias("claimed_in")))
+    return (rostered.join(claims, pair, "full_outer").where("rostered is null or claimed_in is null").join(known, "competition_id", "left_semi")
+            .select(*pair, F.when(F.col("rostered"), "roster_only").otherwise("running_only").alias("conflict"),
+                    F.coalesce("claimed_in", F.array().cast("array<bigint>")).alias("claimed_in")))
+
+
 def flatten_coaches(answers: DataFrame) -> DataFrame:
     """Coach and contract fields per listed team; a missing coach gives nulls, not a missing row."""
     c = F.col("t.coach")

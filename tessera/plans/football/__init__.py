@@ -160,13 +160,11 @@ def roster_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def _publish_dimension(spark: SparkSession, source_dir: str, dim: DataFrame, spec: tables.TableSpec) -> DataFrame:
-    lake = lake_root(spark, source_dir)
-
     def checks(staged: DataFrame) -> None:
         _column_check(spark, staged, spec)
 
     tables.ensure_table(spark, spec, _loc(spark, source_dir, spec))
-    return tables.stage_check_publish(spark, dim, spec, _loc(spark, source_dir, spec), checks, lake)
+    return tables.stage_check_publish(spark, dim, spec, _loc(spark, source_dir, spec), checks)
 
 
 def dim_teams_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,7 +240,7 @@ def participation_fact_job(spark: SparkSession, source_dir: str, fact: DataFrame
     location = _loc(spark, source_dir, FACT)
     tables.ensure_table(spark, FACT, location)
     rows = fact if fact is not None else _fact(spark, source_dir)
-    return tables.stage_check_publish(spark, rows, FACT, location, _fact_checks, lake_root(spark, source_dir))
+    return tables.stage_check_publish(spark, rows, FACT, location, _fact_checks)
 
 
 def participation_fact_candidate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,6 +279,11 @@ def orphan_memberships(spark: SparkSession, source_dir: str) -> DataFrame:
     return fb.orphan_memberships(membership, comps, teams)
 
 
+def competition_team_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teams that a roster lists but that don't claim its competition, and the other way round."""
+    return fb.membership_conflicts(_newest(spark, source_dir, api.ROSTERS))
+
+
 def column_order_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared against produced column order for the three raw tables; types are not compared."""
     responses = _responses(spark, source_dir)

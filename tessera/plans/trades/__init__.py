@@ -57,7 +57,7 @@ def first_flip_job(spark: SparkSession, source_dir: str) -> DataFrame:
         quality.fail_if_any(quality.check_unique(staged, ["account_id"]), "repeated account_id")
 
     return tables.stage_check_publish(spark, ops.day_trades_first_flip(raw), FIRST_FLIP_TABLE,
-                                      f"{lake}/trades/fct_day_trades_first_flip", checks, lake)
+                                      f"{lake}/trades/fct_day_trades_first_flip", checks)
 
 
 def greedy_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 import hashlib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,10 +74,15 @@ def _registered_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
-def _same_path(a: str, b: str) -> bool:
+# Published versions of the table at a location stand in folders named for it.
+VERSIONS = "_versions/"
+
+
+def _belongs(registered: str, location: str) -> bool:
+    """True when a registered folder is ``location`` or a published version of it."""
     def norm(p: str) -> str:
         return p.replace("file://", "").replace("file:", "").rstrip("/")
-    return norm(a) == norm(b)
+    return norm(registered) == norm(location) or norm(registered).startswith(norm(location) + VERSIONS)
 
 
 def ensure_table(spark: SparkSession, spec: TableSpec, location: str) -> str:
@@ -89,7 +94,7 @@ def ensure_table(spark: SparkSession, spec: TableSpec, location: str) -> str:
     """
     name = spec.name
     registered = _registered_location(spark, name)
-    if registered is not None and not _same_path(registered, location):
+    if registered is not None and not _belongs(registered, location):
         name = f"{spec.name}_{hashlib.sha1(location.encode()).hexdigest()[:10]}"
         registered = _registered_location(spark, name)
     if registered is not None:
@@ -194,21 +199,42 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def stage_check_publish(spark: SparkSession, df: DataFrame, spec: TableSpec, location: str,
-                        checks: Callable[[DataFrame], None], staging_root: str) -> DataFrame:
-    """Write ``df`` to a fresh staging folder, run ``checks`` on it, then replace the table.
+                        checks: Callable[[DataFrame], None]) -> DataFrame:
+    """Write ``df`` to a new folder beside ``location``, run ``checks`` on it, then switch the table to it in one step.
 
-    If a check raises, the published table is left as it was. The result is
-    computed once; checks and the publish read the staged files.
+    If the write or a check fails, the published table is left as it was. The
+    result is computed once. Folders of earlier versions stay for readers that
+    have already listed them.
     """
-    staging = f"{staging_root.rstrip('/')}/_staging/{spec.name}/{run_id()}"
-    balanced(spec.conform(df), spec).write.mode("errorifexists").partitionBy(*spec.partition_by).parquet(staging)
+    version = f"{location.rstrip('/')}{VERSIONS}{run_id()}"
     try:
-        staged = read_table(spark, spec, staging)
-        checks(staged)
-        overwrite_table(staged, spec, location)
-    finally:
-        delete_own_folder(spark, staging)
-    return read_table(spark, spec, location)
+        balanced(spec.conform(df), spec).write.mode("errorifexists").partitionBy(*spec.partition_by).parquet(version)
+        checks(read_table(spark, spec, version))
+    except Exception:
+        delete_own_folder(spark, version)
+        raise
+    point_table(spark, replace(spec, name=ensure_table(spark, spec, location)), version)
+    return read_table(spark, spec, version)
+
+
+def publish_table(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Publish rows as catalog table ``name`` for readers who know nothing but the name.
+
+    They are written to a new folder under ``folder``, to which the table is then
+    switched; until then, and if the write fails, the table shows its old rows.
+    """
+    spark, version = df.sparkSession, f"{folder.rstrip('/')}/{run_id()}"
+    df.write.mode("errorifexists").parquet(version)
+    point_table(spark, TableSpec(name, df.schema), version)
+    return spark.table(name)
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Publish a query as a permanent catalog view, which reads its input anew each time."""
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {_sql_ident(name)} AS {query}")
+    return spark.table(name)
 
 
 def slice_filter(kind: str, date_col: str = "p_ingest_date_utc", hour_col: str = "p_ingest_hour_utc",
@@ -276,21 +302,6 @@ def upsert(spark: SparkSession, spec: TableSpec, location: str, changes: DataFra
         delete_own_folder(spark, staging)
 
 
-def materialize_model(df: DataFrame, name: str, kind: str = "view", location: str | None = None) -> DataFrame:
-    """Publish a query under ``name``: a temporary view, or a Parquet table at ``location``."""
-    if kind == "view":
-        df.createOrReplaceTempView(name)
-        return df.sparkSession.table(name)
-    if kind == "table":
-        if location is None:
-            raise ValueError("a table needs a location")
-        df.write.mode("overwrite").parquet(location)
-        published = df.sparkSession.read.parquet(location)
-        published.createOrReplaceTempView(name)
-        return published
-    raise ValueError(f"unknown model kind {kind!r}")
-
-
 def changed_rows(snapshot: DataFrame, current: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
     """Current rows whose (keys, compare) values are absent from the snapshot, null-safely.
 
@@ -339,15 +350,20 @@ def compact_files(df: DataFrame, spec: TableSpec, location: str, rows_per_file:
 def point_table(spark: SparkSession, spec: TableSpec, location: str) -> None:
     """Make the catalog table ``spec.name`` read from ``location`` (create it if absent).
 
-    Switching the location is one catalog update, so readers going through
-    the catalog see either the old files or the new ones, never a mix.
+    Readers going through the catalog see either the old files or the new ones,
+    never a mix. The catalog keeps a folder per partition, so a partitioned table
+    is registered anew under a passing name, which then takes the old one's place.
     """
-    if spark.catalog.tableExists(spec.name):
+    if not spark.catalog.tableExists(spec.name):
+        refresh_partitions(spark, spec, location)
+    elif not spec.partition_by:
         spark.sql(f"ALTER TABLE {_sql_ident(spec.name)} SET LOCATION '{location}'")
     else:
-        ensure_table(spark, spec, location)
-    if spec.partition_by:
-        spark.sql(f"ALTER TABLE {_sql_ident(spec.name)} RECOVER PARTITIONS")
+        fresh, old = (f"{spec.name}_{part}_{run_id()}" for part in ("new", "old"))
+        refresh_partitions(spark, replace(spec, name=fresh), location)
+        spark.sql(f"ALTER TABLE {_sql_ident(spec.name)} RENAME TO {_sql_ident(old)}")
+        spark.sql(f"ALTER TABLE {_sql_ident(fresh)} RENAME TO {_sql_ident(spec.name)}")
+        spark.sql(f"DROP TABLE {_sql_ident(old)}")  # an external table: its files stay
     spark.catalog.refreshTable(spec.name)
 
 

@@ -131,3 +131,12 @@ def test_probe_rows_and_row_count(spark):
     assert quality.check_row_count(df, expected).count() == 1
     report = quality.check_columns(spark, df, ["competition_id", "area"]).where(~F.col("matches")).collect()
     assert [(r["position"], r["expected"], r["actual"]) for r in report] == [(2, "area", "area_id")]
+
+
+def test_membership_conflicts_both_ways(spark):
+    rows = [("competitions_teams", 2000, 0, roster(2000, [team(1), team(1), team(2, running=()), team(3, running=(2000, 2001, 2002, 9))])),
+            ("competitions_teams", 2001, 0, roster(2001, [team(4, running=(2001, 2000)), team(5, running=(2001, 2000)), team(None)])),
+            ("competitions_teams", 2002, 0, roster(2002, []))]
+    found = {(r[0], r[1]): (r[2], r[3]) for r in fb.membership_conflicts(answers(spark, rows)).collect()}
+    assert found == {(2000, 2): ("roster_only", []), (2001, 3): ("running_only", [2000]), (2002, 3): ("running_only", [2000]),
+                     (2000, 4): ("running_only", [2001]), (2000, 5): ("running_only", [2001])}

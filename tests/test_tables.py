@@ -45,12 +45,30 @@ def test_stage_check_publish_keeps_old_table_on_failure(spark, scratch):
         fail_if_any(staged.where("v = 'bad'"), "bad rows")
 
     with pytest.raises(QualityError):
-        tables.stage_check_publish(spark, spark.createDataFrame([("bad", 1)], "v string, k int"), SPEC, loc,
-                                   reject, scratch)
+        tables.stage_check_publish(spark, spark.createDataFrame([("bad", 1)], "v string, k int"), SPEC, loc, reject)
     assert rows_of(spark, loc) == [("old", 1)]
-    out = tables.stage_check_publish(spark, spark.createDataFrame([("new", 2)], "v string, k int"), SPEC, loc,
-                                     reject, scratch)
+    out = tables.stage_check_publish(spark, spark.createDataFrame([("new", 2)], "v string, k int"), SPEC, loc, reject)
     assert sorted(tuple(r) for r in out.collect()) == [("new", 2)]
+    named = tables.ensure_table(spark, SPEC, loc)
+    assert [tuple(r) for r in spark.table(named).collect()] == [("new", 2)]
+    with pytest.raises(QualityError):
+        tables.stage_check_publish(spark, spark.createDataFrame([("bad", 3)], "v string, k int"), SPEC, loc, reject)
+    assert [tuple(r) for r in spark.table(named).collect()] == [("new", 2)]
+
+
+def test_published_tables_and_views_are_read_by_name(spark, scratch):
+    """A failed publication leaves the old rows; a view shows new input rows, a table doesn't."""
+    source, name = f"{scratch}/input", "reporting_test.numbers"
+    spark.range(3).write.parquet(source)
+    tables.publish_view(spark, "reporting_test.doubled", f"SELECT 2 * id AS twice FROM parquet.`{source}`")
+    assert tables.publish_table(spark.read.parquet(source), name, f"{scratch}/t").count() == 3
+    with pytest.raises(Exception, match="out of range"):
+        broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("out of range"))).alias("id"))
+        tables.publish_table(broken, name, f"{scratch}/t")
+    spark.range(3, 5).write.mode("append").parquet(source)
+    other = spark.newSession()
+    assert other.table(name).count() == 3
+    assert {r[0] for r in other.table("reporting_test.doubled").collect()} == {0, 2, 4, 6, 8}
 
 
 def test_compaction_limits_rows_per_file(spark, scratch):
