@@ -88,9 +88,19 @@ def parsed(body: Column, endpoint: str) -> Column:
     return F.from_json(body, ENVELOPES[endpoint])
 
 
+def _single(body: Column, shape: T.DataType) -> Column:
+    """The body as one JSON object of ``shape``; null when it is cut off, anything else, or followed by more text.
+
+    The parser stops after the first value of a text. Inside brackets it must
+    read to the end, and a second object shows as a second element.
+    """
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(shape))
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def is_json_object(body: Column) -> Column:
     """True when the whole body parses as one JSON object (cut-off bodies do not)."""
-    return F.json_object_keys(body).isNotNull()
+    return _single(body, T.MapType(T.StringType(), T.StringType())).isNotNull()
 
 
 # Top-level shape of any answer: enough to tell which entity it holds, parsed once.
@@ -98,7 +108,6 @@ _SHAPE = T.StructType([
     T.StructField("competitions", T.ArrayType(T.StringType())),
     T.StructField("teams", T.ArrayType(T.StringType())),
     T.StructField("competition", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 
@@ -107,13 +116,11 @@ def is_usable(endpoint: Column, body: Column) -> Column:
 
     competitions: a competitions array; teams: a teams array;
     competitions_teams: a competition object and a teams array (may be empty).
-    Error objects and cut-off bodies are not usable. One parse of the top
-    level decides: a body that is not exactly one JSON object is reported in
-    the corrupt-record field.
+    Error objects, cut-off bodies and objects followed by other text are not
+    usable. One parse of the top level decides.
     """
-    shape = F.from_json(body, _SHAPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    whole = shape.isNotNull() & shape["_corrupt"].isNull()
-    return F.coalesce(whole & (
+    shape = _single(body, _SHAPE)
+    return F.coalesce(shape.isNotNull() & (
         ((endpoint == COMPETITIONS) & shape["competitions"].isNotNull())
         | ((endpoint == TEAMS) & shape["teams"].isNotNull())
         | ((endpoint == ROSTERS) & shape["competition"].isNotNull() & shape["teams"].isNotNull())), F.lit(False))

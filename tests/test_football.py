@@ -140,3 +140,13 @@ def test_membership_conflicts_both_ways(spark):
     found = {(r[0], r[1]): (r[2], r[3]) for r in fb.membership_conflicts(answers(spark, rows)).collect()}
     assert found == {(2000, 2): ("roster_only", []), (2001, 3): ("running_only", [2000]), (2002, 3): ("running_only", [2000]),
                      (2000, 4): ("running_only", [2001]), (2000, 5): ("running_only", [2001])}
+
+
+def test_only_one_whole_object_is_usable(spark):
+    """Bodies made up to be cut off, repeated or followed by other text."""
+    good = ['{"teams": []}', ' {"teams": [{"id": 1}], "count": 1}\n', '{"teams": [], "competition": 7}']
+    bad = {'{"teams": []} xyz': "invalid_json", '{"teams": []} {"teams": []}': "invalid_json", '{"teams": []}, {"teams": []}': "invalid_json",
+           '{"teams": [': "invalid_json", "[]": "invalid_json", "": "invalid_json", "7": "invalid_json",
+           '{"teams": null}': "missing_entity", '{"message": "no", "errorCode": 403}': "missing_entity"}
+    rows = answers(spark, [("teams", n, 0, body) for n, body in enumerate([*good, *bad])])
+    assert {r["body"]: r["reason"] for r in api.unusable_answers(rows).collect()} == bad
