@@ -68,11 +68,9 @@ def player_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_version_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute the daily fact and upsert it by date, rewriting only the dates present."""
-    fact = vs.fact_version_daily(events(spark, source_dir))
+    """Compute the daily fact and upsert it by date and user, rewriting only the dates present."""
     location = _loc(spark, source_dir, FACT_VERSION_DAILY)
-    tables.ensure_table(spark, FACT_VERSION_DAILY, location)
-    tables.write_slice(fact, FACT_VERSION_DAILY, location, mode="overwrite")
+    merges.upsert_daily_fact(spark, materialize(vs.fact_version_daily(events(spark, source_dir))), location)
     return tables.read_table(spark, FACT_VERSION_DAILY, location)
 
 
