@@ -110,3 +110,10 @@ LANDING = TableSpec(
     partition_by=("endpoint",),
     comment="Every stored API answer exactly as received",
 )
+
+ANSWER_FILES = TableSpec(
+    name="football.landing_answer_files",
+    schema=_schema([("file_name", S), ("request_key", L), ("fetched_at", TS), ("body", S), ("endpoint", S), ("fetched_on", D)]),
+    partition_by=("endpoint", "fetched_on"),
+    comment="Every saved answer file with its whole text, unmodified",
+)

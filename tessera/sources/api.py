@@ -68,19 +68,15 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RESPONSE_SCHEMA).parquet(path).select(*RESPONSE_COLUMNS)
 
 
-def land_response_files(spark: SparkSession, root: str) -> DataFrame:
-    """Answers saved as files ``<endpoint>/<request_key>/<epoch seconds>.json`` under ``root``.
+# Where an answer's file says what it holds: <endpoint>/<request_key>/<epoch seconds>, with any suffix after a hyphen.
+ANSWER_FILE = r"([^/]+)/([^/]+)/([0-9]+)(?:-[^/]*)?\.json$"
 
-    Each file is one row; the body is the file's whole text, unmodified.
-    """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
-    path = F.col("_metadata.file_path")
-    pattern = r"([^/]+)/([^/]+)/([0-9]+)\.json$"
-    return files.select(
-        F.regexp_extract(path, pattern, 1).alias("endpoint"),
-        F.regexp_extract(path, pattern, 2).try_cast("bigint").alias("request_key"),
-        F.timestamp_seconds(F.regexp_extract(path, pattern, 3).try_cast("bigint")).alias("fetched_at"),
-        F.col("value").alias("body"))
+
+def answer_origin(file_name: Column) -> dict[str, Column]:
+    """Endpoint, request key and fetch time of a saved answer, from its file's name."""
+    part = lambda n: F.regexp_extract(file_name, ANSWER_FILE, n)
+    return {"endpoint": part(1), "request_key": part(2).try_cast("bigint"),
+            "fetched_at": F.timestamp_seconds(part(3).try_cast("bigint"))}
 
 
 def parsed(body: Column, endpoint: str) -> Column:
