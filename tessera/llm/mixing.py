@@ -13,8 +13,8 @@ documents are chosen by a comparison, and their texts are never shuffled.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,17 +23,16 @@ from pyspark.sql.window import Window
 
 from tessera.llm.encoding import shared_encoder, tokenizer_path
 from tessera.llm.text_statistics import free_name
-from tessera.session import materialize
+from tessera.session import checkpoint_root, materialize, run_id
 
 TOKENIZER = "word_bpe_49k.json"
 SEED = 17
 SHARE = 0.6  # of all tokens that the mixture takes
 MAX_EPOCHS = 4  # how often a document may be used at most
 SLICES = 4096  # parts of a source's order that are summed before single documents are looked at
-MAX_LEAVES = 100_000  # sources whose budgets one machine works out
 BATCH_ROWS = 512
 
-# Target weights below each node; nodes that are not listed weigh 1.
+# Target weights below each node, all above 0; nodes that are not listed weigh 1.
 DOMAIN_WEIGHTS = {("curated",): 2.0, ("crawl",): 1.0}
 LANGUAGE_WEIGHTS = {(domain, lang): weight for domain in ("curated", "crawl")
                     for lang, weight in {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}.items()}
@@ -45,27 +44,59 @@ def domain_of(source: Column) -> Column:
     return F.when(F.regexp_extract(source, "([0-9]+)$", 1).try_cast("bigint") >= 10, "curated").otherwise("crawl")
 
 
-def share_budget(capacity: Mapping[tuple, float], weights: Mapping[tuple, float], budget: float) -> dict[tuple, float]:
-    """Budget of each leaf. ``capacity`` maps a leaf's path to the most it can use; paths have one length."""
-    room: dict[tuple, float] = defaultdict(float)
-    children: dict[tuple, set[tuple]] = defaultdict(set)
-    for leaf, most in capacity.items():
-        for depth in range(len(leaf) + 1):
-            room[leaf[:depth]] += most
-            if depth:
-                children[leaf[:depth - 1]].add(leaf[:depth])
-    given = {(): min(budget, room[()])}
-    for depth in range(max(map(len, capacity), default=0)):
-        for node in [n for n in given if len(n) == depth]:
-            left, hungry = given[node], sorted(children[node], key=str)
-            while hungry:
-                unit = left / sum(weights.get(c, 1.0) for c in hungry)
-                full = [c for c in hungry if room[c] <= unit * weights.get(c, 1.0)]
-                for child in full or hungry:
-                    given[child] = room[child] if full else unit * weights.get(child, 1.0)
-                left -= sum(room[c] for c in full)
-                hungry = [c for c in hungry if c not in full] if full else []
-    return {leaf: given[leaf] for leaf in capacity}
+def _same(a: str, b: str, path: Sequence[str]) -> Column:
+    return reduce(lambda x, y: x & y, [F.col(f"{a}.{n}").eqNullSafe(F.col(f"{b}.{n}")) for n in path], F.lit(True))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as a stored table, whose size Spark knows, so that it broadcasts it only if it is small."""
+    folder = f"{checkpoint_root(df.sparkSession)}/mixture-{run_id()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def share_budget(leaves: DataFrame, path: Sequence[str], weights: Mapping[tuple, float], share: float = 1.0) -> DataFrame:
+    """Add ``budget`` to leaves with ``tokens`` and ``room``, the most that they can use. In all, it is ``share`` of the tokens.
+
+    Below a node, each child gets its weight times one level, or its room if that is
+    less. Taking the children in order of room by weight as full, what is left per
+    weight is greatest just before the first child that isn't full: that is the level.
+    """
+    given = leaves.agg(F.least(share * F.sum("tokens"), F.sum("room")).alias("budget"))
+    known = [F.create_map(*[part for node, weight in weights.items() for part in (F.array(*map(F.lit, node)), F.lit(float(weight)))])] if weights else []
+    for depth in range(1, len(path) + 1):
+        node, parent = list(path[:depth]), list(path[:depth - 1])
+        weight = F.coalesce(*[F.try_element_at(m, F.array(*node)) for m in known], F.lit(1.0))
+        children = leaves.groupBy(*node).agg(F.sum("room").alias("room")).withColumn("weight", weight)
+        siblings = Window.partitionBy(*[f"c.{n}" for n in parent])
+        order = siblings.orderBy(F.col("room") / F.col("weight"), *[f"c.{n}" for n in node])
+        left = F.col("budget") - F.coalesce(F.sum("room").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        level = left / F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
+        given = (children.alias("c").join(given.alias("g"), _same("c", "g", parent)).withColumn("level", level)
+                 .select(*[f"c.{n}" for n in node], F.least("room", F.col("weight") * F.max("level").over(siblings)).alias("budget")))
+    return leaves.alias("l").join(given.alias("g"), _same("l", "g", path)).select("l.*", "budget")
+
+
+def spend_rests(leaves: DataFrame, path: Sequence[str]) -> DataFrame:
+    """The leaves whose next document is paid for by what they and others have left.
+
+    ``leaves`` have ``spare`` tokens of their budget, and a next document of ``size``
+    tokens, which is more. Siblings put together what they have, and it buys their next
+    documents in a seeded order. What remains goes up the tree with the first document
+    that it doesn't pay for.
+    """
+    bought, offers = [], leaves.select("spare", "size", F.struct(*path).alias("leaf"))
+    for depth in range(len(path) - 1, -1, -1):
+        siblings = Window.partitionBy(*[F.col("leaf")[n] for n in path[:depth]])
+        order = siblings.orderBy(F.xxhash64(F.lit(SEED), "leaf"), "leaf").rowsBetween(Window.unboundedPreceding, 0)
+        offers = _stored(offers.withColumns({"pool": F.sum("spare").over(siblings), "cost": F.sum("size").over(order)}))
+        paid = F.col("cost") <= F.col("pool")
+        bought.append(offers.where(paid).select("leaf.*"))
+        spent = F.coalesce(F.max(F.when(paid, F.col("cost"))), F.lit(0))
+        first = F.min_by(F.struct("size", "leaf"), F.when(~paid, F.col("cost")))
+        offers = (offers.groupBy(*[F.col("leaf")[n].alias(f"_{n}") for n in path[:depth]]).agg((F.max("pool") - spent).alias("spare"), first.alias("first"))
+                  .where("first is not null").select("spare", "first.*"))
+    return reduce(DataFrame.union, bought)
 
 
 def _order_key(epoch: Column, text: str) -> Column:
@@ -90,24 +121,17 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def plan_mixture(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float], tokenizer: str,
                  share: float = SHARE, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """One row per source: its path, whole epochs to take, and the order key at which the next one ends.
-
-    A partial epoch ends with the last document that still fits the budget.
-    """
+    """One row per source: its path, whole epochs to take, and the order key at which the next one ends (null: before it begins)."""
     keys = F.array(*[_order_key(F.lit(e), "text") for e in range(max_epochs)])
     rows = materialize(count_tokens(docs.select(*[c.alias(n) for n, c in levels.items()], keys.alias("keys"), "text"), tokenizer))
     path = list(levels)
-    totals = rows.groupBy(*path).agg(F.sum("tokens").alias("tokens")).limit(MAX_LEAVES + 1).collect()
-    if len(totals) > MAX_LEAVES:
-        raise ValueError(f"more than {MAX_LEAVES} sources: group small ones before mixing")
-    held = {tuple(r[:-1]): r[-1] for r in totals}
-    budgets = share_budget({leaf: n * max_epochs for leaf, n in held.items()}, weights, share * sum(held.values()))
-    plan = [(*leaf, int(budgets[leaf] // n) if n else 1, float(budgets[leaf] % n) if n else 0.0) for leaf, n in held.items()]
-    fields = ", ".join(f"`{n}` string" for n in path)
-    leaves = docs.sparkSession.createDataFrame(plan, f"{fields}, epochs int, rest double")
-    same = lambda other: [F.col(f"d.{n}").eqNullSafe(F.col(f"{other}.{n}")) for n in path]
+    held = rows.groupBy(*path).agg(F.sum("tokens").alias("tokens")).withColumn("room", F.col("tokens") * F.lit(float(max_epochs)))
+    some = F.col("tokens") > 0
+    leaves = _stored(share_budget(materialize(held), path, weights, share).select(
+        *path, F.when(some, F.floor(F.col("budget") / F.col("tokens"))).otherwise(1).cast("int").alias("epochs"),
+        F.when(some, F.col("budget") % F.col("tokens")).otherwise(0.0).alias("rest")))
     key = F.get("keys", F.least("epochs", F.lit(max_epochs - 1)))
-    ordered = rows.alias("d").join(leaves.alias("p"), same("p")).filter("rest > 0").select(
+    ordered = rows.alias("d").join(leaves.alias("p"), _same("d", "p", path)).filter("rest > 0").select(
         "d.*", "rest", key.alias("key"), F.shiftright(key, 52).alias("slice"))  # 4096 slices in key order
     before = Window.partitionBy(*path).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = ordered.groupBy(*path, "slice", "rest").agg(F.sum("tokens").alias("n")).withColumn(
@@ -115,12 +139,15 @@ def plan_mixture(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping
     # The slice in which the budget runs out; all before it are taken whole.
     last = slices.filter("before <= rest and before + n > rest")
     within = Window.partitionBy(*[f"d.{n}" for n in path]).orderBy("key")
-    fitting = (ordered.drop("rest").alias("d").join(last.alias("s"), [*same("s"), F.col("d.slice") == F.col("s.slice")])
-               .withColumn("total", F.col("before") + F.sum("tokens").over(within)).filter("total <= rest")
-               .groupBy(*[F.col(f"d.{n}").alias(n) for n in path]).agg(F.max("key").alias("end")))
-    start = last.select(*path, F.shiftleft("slice", 52).alias("start"))  # what lies below it fits, whatever follows
-    return leaves.alias("d").join(start.alias("s"), same("s"), "left").join(fitting.alias("f"), same("f"), "left").select(
-        *[f"d.{n}" for n in path], "epochs", F.coalesce(F.col("end"), F.col("start") - 1).alias("end"))
+    fits = F.col("total") <= F.col("rest")
+    used = F.coalesce(F.max(F.when(fits, F.col("total"))), F.first("before"))
+    ends = _stored(ordered.drop("rest").alias("d").join(last.alias("s"), _same("d", "s", path) & (F.col("d.slice") == F.col("s.slice")))
+                   .withColumn("total", F.col("before") + F.sum("tokens").over(within)).groupBy(*[F.col(f"d.{n}").alias(n) for n in path])
+                   .agg(F.min(F.when(~fits, F.col("key"))).alias("next"), (F.first("rest") - used).alias("spare"),
+                        (F.min(F.when(~fits, F.col("total"))) - used).alias("size")))
+    bought = spend_rests(ends, path).withColumn("bought", F.lit(True))
+    return (leaves.alias("l").join(ends.alias("e"), _same("l", "e", path), "left").join(bought.alias("b"), _same("l", "b", path), "left")
+            .select(*[f"l.{n}" for n in path], "epochs", F.when(F.col("bought"), F.col("next")).otherwise(F.try_subtract("next", F.lit(1))).alias("end")))
 
 
 def mix(docs: DataFrame, plan: DataFrame, levels: Mapping[str, Column], max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -143,7 +170,7 @@ def source_levels() -> dict[str, Column]:
 def mix_documents(docs: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Mix documents to WEIGHTS; an empty table gives an empty one."""
     plan = plan_mixture(docs, source_levels(), WEIGHTS, tokenizer_path(TOKENIZER), max_epochs=max_epochs)
-    return mix(docs, materialize(plan), source_levels(), max_epochs)
+    return mix(docs, _stored(plan), source_levels(), max_epochs)
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
