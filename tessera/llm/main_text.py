@@ -37,8 +37,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that need no end tag and hold no others of interest.
 LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "option", "html", "head", "body"} | INLINE
-# Whole names in class, id and role that mark page furniture, but for numbers at their end. A part of a name says
-# little: "has-sidebar" and "category-social" stand on whole pages and articles.
+# Names in class, id and role that mark page furniture, but for numbers at their end. Names that only have one of them as
+# a part say less: "has-sidebar" and "category-social" stand on whole pages and articles.
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                    "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav",
                    "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share", "sharing",
@@ -49,6 +49,10 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner",
                    "related-content", "related-links", "related-posts", "search-form", "share-bar", "share-buttons", "share-links",
                    "sharedaddy", "sidebar-left", "sidebar-right", "left-sidebar", "right-sidebar", "site-footer", "site-nav",
                    "site-navigation", "social-icons", "social-links", "social-share", "sponsored-content", "widget-area"}
+# Parts of names that mark reader comments, however long these are.
+COMMENT_PARTS = {"comment", "comments", "commentlist", "disqus"}
+# Names of page headers; in an article they stand for its own.
+HEADER_NAMES = {"header", "masthead", "page-top", "site-header", "top-bar", "topbar"}
 MAIN_NAMES = {"main", "main-content", "content-main", "site-main"}
 
 # Place of a block: in page furniture or beside an article, on a page without marked article, in the article.
@@ -59,14 +63,20 @@ LABELLED_BLOCKS = [
     (120, 0.0, 80, 0.0, 60, 0.0, UNKNOWN, 1), (45, 0.05, 120, 0.0, 30, 0.1, UNKNOWN, 1), (25, 0.0, 3, 1.0, 60, 0.0, UNKNOWN, 1),
     (60, 0.1, 0, 0.0, 0, 0.0, UNKNOWN, 1), (18, 0.0, 40, 0.0, 35, 0.0, UNKNOWN, 1), (6, 0.0, 4, 1.0, 70, 0.0, UNKNOWN, 1),
     (3, 0.0, 50, 0.0, 40, 0.0, UNKNOWN, 1), (8, 0.0, 30, 0.05, 90, 0.0, UNKNOWN, 1), (5, 0.0, 2, 1.0, 40, 0.0, UNKNOWN, 1),
-    (30, 0.2, 45, 0.0, 6, 1.0, UNKNOWN, 1), (22, 0.0, 25, 0.0, 5, 0.9, UNKNOWN, 1), (90, 0.02, 6, 0.0, 2, 1.0, UNKNOWN, 1),
-    (2, 1.0, 2, 1.0, 2, 1.0, UNKNOWN, 0), (1, 1.0, 0, 0.0, 1, 1.0, UNKNOWN, 0), (6, 0.8, 3, 1.0, 60, 0.0, UNKNOWN, 0),
+    (9, 0.0, 0, 0.0, 8, 0.0, UNKNOWN, 1), (8, 0.0, 9, 0.0, 10, 0.0, UNKNOWN, 1), (10, 0.0, 8, 0.0, 0, 0.0, UNKNOWN, 1),
+    (9, 0.0, 2, 1.0, 8, 0.0, UNKNOWN, 1), (8, 0.0, 9, 0.0, 2, 1.0, UNKNOWN, 1), (30, 0.2, 45, 0.0, 6, 1.0, UNKNOWN, 1), (22, 0.0, 25, 0.0, 5, 0.9, UNKNOWN, 1), (90, 0.02, 6, 0.0, 2, 1.0, UNKNOWN, 1),
+    (2, 1.0, 2, 1.0, 2, 1.0, UNKNOWN, 0), (1, 1.0, 0, 0.0, 1, 1.0, UNKNOWN, 0), (1, 1.0, 9, 0.0, 1, 1.0, UNKNOWN, 0),
+    (2, 1.0, 60, 0.0, 2, 1.0, UNKNOWN, 0), (1, 1.0, 1, 1.0, 9, 0.0, UNKNOWN, 0), (2, 1.0, 2, 1.0, 40, 0.0, UNKNOWN, 0), (2, 1.0, 30, 0.0, 0, 0.0, UNKNOWN, 0),
+    (6, 0.8, 3, 1.0, 60, 0.0, UNKNOWN, 0),
     (4, 0.0, 2, 1.0, 3, 1.0, UNKNOWN, 0), (7, 0.0, 3, 1.0, 0, 0.0, UNKNOWN, 0), (40, 0.9, 3, 1.0, 5, 1.0, UNKNOWN, 0),
     (25, 0.7, 60, 0.0, 4, 1.0, UNKNOWN, 0), (5, 0.0, 60, 0.0, 3, 0.0, UNKNOWN, 0), (9, 0.1, 4, 0.9, 6, 0.5, UNKNOWN, 0),
     (3, 0.9, 80, 0.0, 90, 0.0, UNKNOWN, 0), (8, 0.0, 0, 0.0, 2, 1.0, UNKNOWN, 0), (12, 0.6, 5, 1.0, 70, 0.0, UNKNOWN, 0),
     (100, 0.0, 60, 0.0, 80, 0.0, INSIDE, 1), (1, 0.0, 10, 0.0, 3, 1.0, INSIDE, 1), (2, 1.0, 50, 0.0, 60, 0.0, INSIDE, 1),
     (8, 0.0, 12, 0.0, 100, 0.0, INSIDE, 1), (3, 0.0, 2, 1.0, 2, 0.0, INSIDE, 1), (20, 0.9, 3, 1.0, 0, 0.0, INSIDE, 1),
     (30, 0.0, 2, 1.0, 40, 0.0, INSIDE, 1), (5, 0.5, 1, 0.0, 1, 0.0, INSIDE, 1), (1, 0.0, 2, 1.0, 2, 1.0, INSIDE, 1),
+    (4, 1.0, 4, 1.0, 4, 1.0, INSIDE, 0), (3, 1.0, 60, 0.0, 4, 1.0, INSIDE, 0), (4, 1.0, 3, 1.0, 60, 0.0, INSIDE, 0),
+    (4, 1.0, 4, 1.0, 0, 0.0, INSIDE, 0), (2, 1.0, 2, 1.0, 2, 1.0, INSIDE, 0), (2, 1.0, 20, 0.0, 1, 1.0, INSIDE, 0),
+    (3, 1.0, 25, 0.0, 0, 0.0, INSIDE, 1), (2, 1.0, 8, 0.0, 9, 0.0, INSIDE, 1), (4, 1.0, 90, 0.1, 0, 0.0, INSIDE, 1),
     (2, 1.0, 2, 1.0, 2, 1.0, OUTSIDE, 0), (100, 0.0, 60, 0.0, 70, 0.0, OUTSIDE, 0), (12, 0.0, 2, 1.0, 60, 0.0, OUTSIDE, 0),
     (30, 0.1, 90, 0.0, 0, 0.0, OUTSIDE, 0), (6, 0.0, 80, 0.0, 40, 0.0, OUTSIDE, 0), (45, 0.0, 3, 0.0, 30, 0.0, OUTSIDE, 0),
     (9, 0.0, 50, 0.0, 0, 0.0, OUTSIDE, 0), (20, 0.8, 5, 1.0, 90, 0.0, OUTSIDE, 0), (1, 0.0, 30, 0.0, 50, 0.0, OUTSIDE, 0),
@@ -74,11 +84,12 @@ LABELLED_BLOCKS = [
 
 
 class _Element(NamedTuple):
-    """An open element that holds blocks, the place its tag gives them, and names that mark it as furniture."""
+    """An open element that holds blocks, the place its tag gives them, and names that mark it as furniture, surely or by a part."""
     number: int
     tag: str
     place: int
     marks: frozenset[str]
+    hints: frozenset[str]
 
 
 @lru_cache(maxsize=1 << 14)
@@ -106,7 +117,8 @@ class _Blocks(HTMLParser):
 
     Names mark furniture, but not what is or holds the page's article. That is
     known at the end only: of all articles, main elements and elements outside
-    of these, it is the one with the most words that are not linked.
+    of these, it is the one with the most words that are not linked. Then also a
+    form around the article and furniture whose end tag is missing are known.
     """
 
     def __init__(self):
@@ -115,6 +127,9 @@ class _Blocks(HTMLParser):
         self._found: list[tuple[str, int, int, tuple[_Element, ...]]] = []
         self._open: list[_Element] = []
         self._opened = 0
+        self._ended: set[int] = set()  # elements with an end tag of their own
+        self._words: Counter[int] = Counter()  # words that are not linked, per element and, as 0, in all
+        self._around_main: set[int] = set()
         self._silent: list[str] = []  # a silent element and those opened in it
         self._in_body = False
         self._text: list[str] = []
@@ -124,6 +139,9 @@ class _Blocks(HTMLParser):
     def finish(self) -> list[tuple[str, int, int, int]]:
         self.close()
         self._end_block()
+        for _, words, linked, around in self._found:
+            for number in (0, *(e.number for e in around)):
+                self._words[number] += words - linked
         ignored = self._marks_of_article()
         blocks = [(text, words, linked, self._place(around, ignored)) for text, words, linked, around in self._found]
         self.has_main = any(place == INSIDE for *_, place in blocks)
@@ -134,19 +152,29 @@ class _Blocks(HTMLParser):
         words, outer = Counter(), {}
         for _, n, linked, around in self._found:
             at = _article_at(around)
-            if any(e.place == OUTSIDE for e in around) or any(e.marks for e in around[at + 1:]):
+            if any(map(self._is_furniture, around)) or any(e.marks for e in around[at + 1:]):
                 continue
             own = around[at].number if around else 0
             words[own] += n - linked
             outer[own] = around[:at + 1]
         best = max(words, key=lambda own: (words[own], len(outer[own])), default=None)
-        return frozenset().union(*(e.marks for e in outer.get(best, ())))
+        return frozenset().union(*(e.marks | e.hints for e in outer.get(best, ())))
 
-    @staticmethod
-    def _place(around: tuple[_Element, ...], ignored: frozenset[str]) -> int:
+    def _is_furniture(self, element: _Element) -> bool:
+        """True for an element of page furniture, but for a form around the article, and a missing end tag before it."""
+        if element.place != OUTSIDE:
+            return False
+        if element.number in self._around_main:
+            return element.tag != "form" and element.number in self._ended
+        return element.tag != "form" or bool(self._around_main) or 2 * self._words[element.number] <= self._words[0]
+
+    def _place(self, around: tuple[_Element, ...], ignored: frozenset[str]) -> int:
         at = _article_at(around)
-        if any(e.place == OUTSIDE or (e.marks - ignored if i <= at else e.marks) for i, e in enumerate(around)):
-            return OUTSIDE
+        most = self._words[around[at].number if at >= 0 else 0] / 2
+        for i, e in enumerate(around):
+            named = (e.marks | e.hints) - ignored if i <= at else e.marks or e.hints and self._words[e.number] <= most
+            if named or self._is_furniture(e):
+                return OUTSIDE
         return INSIDE if at >= 0 else UNKNOWN
 
     def _end_block(self) -> None:
@@ -179,8 +207,14 @@ class _Blocks(HTMLParser):
             place = OUTSIDE
         elif tag in MAIN or tag == "div" and names & MAIN_NAMES:
             place = INSIDE
+        if place == INSIDE:
+            self._around_main.update(e.number for e in self._open)
+        marks = {name for name in names if name in FURNITURE_NAMES or COMMENT_PARTS & set(name.split("-"))}
+        if _article_at(tuple(self._open)) < 0:
+            marks |= names & HEADER_NAMES
+        hints = {name for name in names - marks if FURNITURE_NAMES & set(name.split("-"))}
         self._opened += 1
-        self._open.append(_Element(self._opened, tag, place, names & FURNITURE_NAMES))
+        self._open.append(_Element(self._opened, tag, place, frozenset(marks), frozenset(hints)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -202,6 +236,7 @@ class _Blocks(HTMLParser):
             self._end_block()
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at].tag == tag:
+                self._ended.add(self._open[at].number)
                 del self._open[at:]
                 break
 
@@ -216,7 +251,7 @@ class _Blocks(HTMLParser):
 def block_tree() -> BoostedTrees:
     """The decision tree fitted on the labelled blocks."""
     table = np.array(LABELLED_BLOCKS, float)
-    return fit(table[:, :-1], table[:, -1], trees=1, depth=5, rate=8.0, ridge=1e-3, least=1)
+    return fit(table[:, :-1], table[:, -1], trees=1, depth=9, rate=8.0, ridge=1e-3, least=1)
 
 
 def describe(blocks: list[tuple[str, int, int, int]], has_main: bool) -> np.ndarray:

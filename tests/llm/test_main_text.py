@@ -54,6 +54,39 @@ def test_missing_end_tags_do_not_silence_the_page():
         assert main_text.main_texts([page]) == [LONG], page
 
 
+def test_forms_and_open_furniture_around_the_article():
+    article = f"<article><h1>Title</h1><p>{LONG}</p></article>"
+    for page in (f"<form><div>Menu</div>{article}</form>", f"<nav><a href=/>Home</a>{article}", f"<div><aside>Also read</div>{article}",
+                 f"<aside>Also read {article}<footer>Terms</footer>", f"<form action=x><nav><a>Home</a></nav><main>{article}</main></form>"):
+        assert main_text.main_texts([page]) == [f"Title\n{LONG}"], page
+    assert main_text.main_texts([f"<form><p>{LONG}</p><p>{LONG}</p></form>"]) == [f"{LONG}\n{LONG}"]
+    related = f"<aside><article>{LONG}</article></aside>"
+    assert main_text.main_texts([related + article + f"<form>{LONG} {LONG}</form>"]) == [f"Title\n{LONG}"]
+
+
+def test_parts_of_names_mark_furniture_but_not_the_article():
+    names = ["id=header", *(f"class={name}" for name in ("sidebar-primary", "gdpr-banner", "commentlist", "comment-body", "user-comments"))]
+    for name in names:
+        beside = f"<div {name}><p>{LONG}</p></div>"
+        assert main_text.main_texts([f"{beside}<div><p>{LONG} {LONG}</p><p>{LONG}</p></div>"]) == [f"{LONG} {LONG}\n{LONG}"], name
+        if name != "id=header":
+            assert main_text.main_texts([f"<article><p>{LONG} {LONG}</p>{beside}</article>"]) == [f"{LONG} {LONG}"], name
+    page = f"<div class=has-sidebar><article class=ad-free><div class=header><h1>Title</h1></div><div class=share-enabled><p>{LONG}</p></div></article></div>"
+    assert main_text.main_texts([page]) == [f"Title\n{LONG}"]
+
+
+def test_short_paragraphs_without_marked_article():
+    lines = ["We met at the old mill on Sunday.", "Nobody had thought of bringing anything to eat.", "So we walked home again before it was dark."]
+    page = "<ul><li><a>Home</a><li><a>News</a></ul>" + "".join(f"<p>{line}</p>" for line in lines) + "<ul><li><a>More</a><li><a>Terms</a></ul>"
+    assert main_text.main_texts([page, "".join(f"<p>{line}</p>" for line in lines)]) == ["\n".join(lines)] * 2
+
+
+def test_lists_of_links_in_an_article_are_menus():
+    links = "<ul><li><a>Older post</a><li><a>Newer post</a><li><a>All posts here</a></ul>"
+    assert main_text.main_texts([f"<article><p>{LONG}</p>{links}<p>{LONG} <a>See</a></p><p><a>Source of it</a></p></article>"]) == [
+        f"{LONG}\n{LONG} See\nSource of it"]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "<article>cut &lt;b", "x"), (4, "<article>cut &lt;b", "x"), (None, "<![if x]><!-- ", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
