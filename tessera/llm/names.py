@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 FEMALE, MALE, SURNAME = "female", "male", "surname"
 FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme"
 MALE_TITLES = r"Mr|Herr|Señor|Sr|Monsieur"
-TITLES = rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES}|Dr|Prof)\b\.? "
+# Words that begin a sentence: after "Dr.", "Prof." or "Sr." they show that the title ended the one before.
+STARTERS = ("He|She|It|They|We|You|I|The|A|This|That|These|Those|His|Her|Their|Our|My|Its|There|Then|When|While|After|Before|But|And|So|If|As|At|For|"
+            "From|With|However|What|Who|Why|How|Where|Nobody|Everyone|Er|Sie|Es|Wir|Ich|Der|Die|Das|Ein|Eine|Und|Aber|Im|Mit|Nach|Wenn|Als|"
+            "Il|Elle|Ils|Elles|Nous|Vous|Je|Les|Une|Et|Mais|Dans|Ce|Cette|El|Ella|Ellos|Los|Las|Una|Pero|Este|Esta")
+TITLES = rf"\b(?:(?:{FEMALE_TITLES}|{MALE_TITLES}|Dr|Prof)\b(?<!\bSr|\bDr|\bProf)\.? |(?:Sr|Dr|Prof)\b(?: |\. (?!(?:{STARTERS})\b)))"
 NAME = TITLES + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 
 # Given names by a pattern of their script.

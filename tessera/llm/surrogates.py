@@ -9,11 +9,13 @@ title and replaced word by word, wherever the document has them (see ``names``).
 The replacement depends only on a secret key and the entity's normal form, so one
 entity gets one surrogate in all documents and spellings. Surrogates that two
 entities share, or that are themselves in the corpus, are drawn again until all
-are distinct; only those exceptions are joined back to the documents.
+are distinct; only those exceptions are joined back to the documents. What is stored
+on the way is encrypted with the key.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +25,9 @@ from tessera.llm.names import FEMALE, GIVEN_NAMES, MALE, NAME, name_words
 from tessera.llm.text_statistics import free_name
 from tessera.session import checkpoint_root, materialize, run_id
 
-SECRET_WORDS = r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+# "secret:" and "token:" also stand in ordinary text, so what follows them must be quoted or have a digit.
+SECRET_WORDS = (r"(?i:\b(?:(?:password|passwd|pwd|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+                r"|(?:secret|token)\b[\"']?\s{0,3}(?:=\s{0,3}[\"']?|:\s{0,3}(?:[\"']|(?=[^\s\"']*\d)))))")
 PASSWORD = SECRET_WORDS + r"[^\s\"']{6,}"
 # Phone numbers as written within a country, and with 00 or + and single-digit area codes.
 ALONE, ENDS = r"(?<![\p{L}\p{N}_]|\d[.,/-])", r"(?![.,]?\d|[\p{L}_])"
@@ -37,6 +41,10 @@ PHONES = [
     r"(?<![\p{L}\p{N}_]|\d[.,/ -]|[$€£] ?)(?:[6-9]\d\d(?: \d{3} \d{3}|-\d{3}-\d{3}|(?: \d\d){3}|(?:-\d\d){3}|\d{6})"
     r"|[89]\d \d{3} (?:\d\d \d\d|\d{4}))(?![.,/ -]?\d| ?[%$€£]|[\p{L}_])",
 ]
+# Together or in the groups printed on cards; four years in a row are none, and of 13 digits only numbers that begin as cards do.
+CARDS = (r"(?<![\d.])(?:\d{14,19}|4\d{12}|3\d{3}(?: \d{6} |-\d{6}-)\d{5}"
+         r"|(?!(?:(?:19|20)\d\d[ -]){3}(?:19|20)\d\d)\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}))(?!\d)")
+IPV6 = r"(?<![\p{L}\p{N}:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])"
 PATTERN = "|".join([
     PASSWORD,
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -44,7 +52,7 @@ PATTERN = "|".join([
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
     r"(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
-    r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    CARDS, IPV6,
     r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     *PHONES,
     r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[A-Za-z0-9_-]{24,}+",
@@ -72,6 +80,43 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _sealed(key: str) -> Column:
+    """The key that stored values are encrypted with."""
+    return F.unhex(F.sha2(F.lit(f"storage|{key}"), 256))
+
+
+def keep_sealed(df: DataFrame, key: str) -> DataFrame:
+    """Compute ``df`` once, as ``materialize`` does, but store its texts encrypted."""
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    stored = materialize(df.withColumns({c: F.aes_encrypt(F.col(c), _sealed(key)) for c in texts}))
+    return stored.withColumns({c: F.aes_decrypt(F.col(c), _sealed(key)).cast("string") for c in texts})
+
+
+def _store_maps(df: DataFrame, name: str, column: str, kind: str, key: str) -> DataFrame:
+    """Store the map ``column`` encrypted, next to ``name``. A stored table has a known size, so Spark broadcasts it only if it is small."""
+    folder = f"{checkpoint_root(df.sparkSession)}/surrogates-{run_id()}"
+    df.select(name, F.aes_encrypt(F.to_json(column), _sealed(key)).alias(column)).write.parquet(folder)
+    opened = F.from_json(F.aes_decrypt(F.col(column), _sealed(key)).cast("string"), kind)
+    return df.sparkSession.read.parquet(folder).select(name, opened.alias(column))
+
+
+def check_sum(digits: Column) -> Column:
+    """Luhn's sum of a number, modulo 10: 0 for card numbers with a right check digit."""
+    def value(digit: Column, at: Column) -> Column:
+        twice = digit.cast("int") * (1 + at % 2)
+        return twice - F.when(twice > 9, 9).otherwise(0)
+    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda a, b: a + b) % 10
+
+
+def _keep_check_digit(value: Column, put: Column) -> Column:
+    """``put`` with its last digit set so that a card number that was valid stays valid."""
+    number = lambda text: F.regexp_replace(text, "[ -]", "")
+    last = (F.right(put, F.lit(1)).cast("int") + 10 - check_sum(number(put))) % 10
+    fixed = F.concat(F.substring(put, F.lit(1), F.length(put) - 1), last.cast("string"))
+    card = value.rlike(r"^\d{4}[\d -]{9,15}$") & number(value).rlike(r"^\d{13,19}$")
+    return F.when(F.when(card, check_sum(number(value)) == 0), fixed).otherwise(put)
+
+
 def _parts(match: Column) -> tuple[Column, Column, Column]:
     """What stays before, the value to replace, and what stays after it."""
     before, after = F.regexp_extract(match, KEPT_BEFORE, 0), F.regexp_extract(match, KEPT_AFTER, 0)
@@ -115,8 +160,9 @@ def _put(x: Column) -> Column:
     """The surrogate from a match's parts and seed."""
     value, seed = x["value"], x["seed"]
     octets = F.concat_ws(".", *[(F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1).cast("string") for i in range(4)])
-    letters = (F.when(value.rlike("^[0-9a-fA-F]{16,}$"), _replace_letters(value, seed, HEX))
-               .otherwise(_replace_letters(value, seed, ALPHABETS)))
+    hexadecimal = value.rlike("^(?:[0-9a-fA-F]{16,}|[0-9a-fA-F]{1,4}:[0-9a-fA-F:]+)$")
+    letters = F.when(hexadecimal, _replace_letters(value, seed, HEX)).otherwise(_replace_letters(value, seed, ALPHABETS))
+    letters = _let(letters, lambda put: _keep_check_digit(value, put))
     wider = F.when(x["widen"] & F.concat(value, x["after"]).rlike(r"\p{L}"),
                    F.translate(F.substring(seed, 1, 6), "0123456789", "ghijklmnop")).otherwise("")
     put = F.when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), octets).otherwise(F.concat(letters, wider))
@@ -129,7 +175,7 @@ def _matches(text: str) -> Column:
     return F.when(F.col(text).rlike("[0-9@]"), found(PATTERN)).otherwise(found(PASSWORD))
 
 
-def distinct_draws(entities: DataFrame, form: Callable[[Column], Column]) -> DataFrame:
+def distinct_draws(entities: DataFrame, form: Callable[[Column], Column], key: str) -> DataFrame:
     """The first draw of each entity whose surrogate is free: entity, draw.
 
     ``entities`` has unique values ``entity`` and what ``form`` needs to give the
@@ -139,13 +185,13 @@ def distinct_draws(entities: DataFrame, form: Callable[[Column], Column]) -> Dat
     known = entities.select(F.col("entity").alias("form"))
     pending, settled = entities.withColumn("draw", F.lit(0)), None
     for _ in range(MAX_DRAWS):
-        drawn = materialize(pending.withColumn("form", form(F.col("draw"))))
+        drawn = keep_sealed(pending.withColumn("form", form(F.col("draw"))), key)
         taken = known if settled is None else known.union(settled.select("form"))
         free = drawn.join(taken, "form", "left_anti")
         first = free.groupBy("form").agg(F.min("entity").alias("entity"))
-        won = materialize(free.join(first, ["form", "entity"], "left_semi").select("entity", "form", "draw"))
+        won = keep_sealed(free.join(first, ["form", "entity"], "left_semi").select("entity", "form", "draw"), key)
         settled = won if settled is None else settled.union(won)
-        pending = materialize(drawn.join(won, "entity", "left_anti").withColumn("draw", F.col("draw") + 1).drop("form"))
+        pending = keep_sealed(drawn.join(won, "entity", "left_anti").withColumn("draw", F.col("draw") + 1).drop("form"), key)
         if pending.isEmpty():
             return settled.select("entity", "draw")
     raise ValueError(f"no distinct surrogates after {MAX_DRAWS} draws")
@@ -153,8 +199,8 @@ def distinct_draws(entities: DataFrame, form: Callable[[Column], Column]) -> Dat
 
 def repeated_draws(mentions: DataFrame, key: str) -> DataFrame:
     """Entities among the column ``match`` whose first surrogate was not free, with the draw that is: entity, draw."""
-    entities = materialize(mentions.groupBy(entity_of(F.col("match")).alias("entity")).agg(F.min("match").alias("match")))
-    return distinct_draws(entities, lambda draw: entity_of(surrogate(F.col("match"), key, draw))).filter("draw > 0")
+    entities = keep_sealed(mentions.groupBy(entity_of(F.col("match")).alias("entity")).agg(F.min("match").alias("match")), key)
+    return distinct_draws(entities, lambda draw: entity_of(surrogate(F.col("match"), key, draw)), key).filter("draw > 0")
 
 
 def name_surrogate(kind: Column, word: Column, key: str, draw: Column) -> Column:
@@ -182,21 +228,20 @@ def name_surrogate(kind: Column, word: Column, key: str, draw: Column) -> Column
 
 def replace_names(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the names that follow a title replaced, there and wherever else the same document has them."""
-    spark, columns = docs.sparkSession, docs.columns
+    columns = docs.columns
     name, put = free_name(docs, "_text_key"), free_name(docs, "_names")
     named = docs.filter(F.col(text).rlike(NAME)).select(F.xxhash64(text).alias(name), F.explode(name_words(F.col(text))).alias("found"))
-    words = materialize(named.select(name, "found.kind", "found.word").distinct().withColumn("entity", F.concat_ws(":", "kind", F.lower("word"))))
-    entities = materialize(words.groupBy("entity").agg(F.min("kind").alias("kind"), F.min("word").alias("word")))
+    words = keep_sealed(named.select(name, "found.kind", "found.word").distinct().withColumn("entity", F.concat_ws(":", "kind", F.lower("word"))), key)
+    entities = keep_sealed(words.groupBy("entity").agg(F.min("kind").alias("kind"), F.min("word").alias("word")), key)
     made = lambda draw: name_surrogate(F.col("kind"), F.col("word"), key, draw)
     # Surrogates of given names are common names, so they may occur in the corpus; they only differ from one another.
     taken = F.when(F.col("kind").isin(FEMALE, MALE), F.lit("new ")).otherwise("")
-    draws = distinct_draws(entities, lambda draw: F.concat(taken, F.col("kind"), F.lit(":"), F.lower(made(draw))))
+    draws = distinct_draws(entities, lambda draw: F.concat(taken, F.col("kind"), F.lit(":"), F.lower(made(draw))), key)
     settled = entities.join(draws, "entity").select("entity", made(F.col("draw")).alias("new"))
-    folder = f"{checkpoint_root(spark)}/names-{run_id()}"
     # A word that is both a given name and a surname in a document gets one surrogate there.
-    words.join(settled, "entity").groupBy(name, "word").agg(F.min_by("new", "kind").alias("new")).groupBy(name).agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "new"))).alias(put)).write.parquet(folder)
-    marked = docs.withColumn(name, F.xxhash64(text)).join(spark.read.parquet(folder), name, "left")
+    surrogates = words.join(settled, "entity").groupBy(name, "word").agg(F.min_by("new", "kind").alias("new")).groupBy(name).agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "new"))).alias(put))
+    marked = docs.withColumn(name, F.xxhash64(text)).join(_store_maps(surrogates, name, put, "map<string,string>", key), name, "left")
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys(put), "|"), F.lit(r")(?![\p{L}\p{N}])"))
     new = F.transform(F.regexp_extract_all(F.col(text), pattern, F.lit(0)), lambda word: F.element_at(F.col(put), word))
     joined = F.array_join(F.zip_with(F.split(F.col(text), pattern, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
@@ -206,17 +251,15 @@ def replace_names(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every detected entity in ``text`` replaced; all else, and null texts, unchanged."""
     docs = replace_names(docs, key, text)
-    spark, columns = docs.sparkSession, docs.columns
+    columns = docs.columns
     name = free_name(docs, "_text_key")
     found = docs.select(F.xxhash64(text).alias(name), F.explode(_matches(text)).alias("match"))
-    mentions = materialize(found.distinct())
+    mentions = keep_sealed(found.distinct(), key)
     again = mentions.withColumn("entity", entity_of(F.col("match"))).join(repeated_draws(mentions, key), "entity")
-    folder = f"{checkpoint_root(spark)}/surrogates-{run_id()}"
     draws, matches = free_name(docs, "_draws"), free_name(docs, "_matches")
-    # A stored table has a known size, so that Spark broadcasts it only if it is small.
-    again.select(name, "entity", "draw").distinct().groupBy(name).agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "draw"))).alias(draws)).write.parquet(folder)
-    marked = (docs.withColumn(name, F.xxhash64(text)).join(spark.read.parquet(folder), name, "left")
+    repeated = again.select(name, "entity", "draw").distinct().groupBy(name).agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "draw"))).alias(draws))
+    marked = (docs.withColumn(name, F.xxhash64(text)).join(_store_maps(repeated, name, draws, "map<string,int>", key), name, "left")
               .withColumn(matches, _matches(text)))
     draw = lambda m: F.coalesce(F.element_at(F.col(draws), entity_of(m)), F.lit(0))
     put = F.transform(matches, lambda m: surrogate(m, key, draw(m)))
@@ -230,5 +273,5 @@ def private_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates depend on, from the setting spark.tessera.surrogateKey; without it a fixed text."""
-    return spark.conf.get("spark.tessera.surrogateKey", "unset")
+    """The secret that surrogates depend on, from the setting spark.tessera.surrogateKey; without it one drawn for this run."""
+    return spark.conf.get("spark.tessera.surrogateKey", None) or secrets.token_hex(32)

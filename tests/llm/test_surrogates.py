@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,35 @@ def test_national_phone_numbers(documents):
     assert rows == dict(enumerate(clean))
 
 
+def test_ordinary_text_stays(documents):
+    clean = ["Ken Griffey Sr. He played well. He won.", "I asked the Dr. The answer was no. The end.", "1998 1999 2000 2001", "1998-1999-2000-2001 2002",
+             "2020-01-02 2021-03-04", "ISBN 9783161484100 and 978-3-16-148410-0", "at 1700000000123 ms", "The secret: patience", "token: ordinary words",
+             "std::vector and abc::def at 12:30:45", "0.12345678901234567"]
+    rows = {r.doc_id: r.text for r in surrogates.replace_entities(documents(clean), KEY).collect()}
+    assert rows == dict(enumerate(clean))
+
+
+def test_more_kinds_and_valid_card_numbers(documents):
+    cases = {"secret: abc123de": r"secret: [a-z]{3}\d{3}[a-z]{2}", "'token': 'abcdefgh'": r"'token': '[a-z]{8}'", "secret=abcdefgh": "secret=[a-z]{8}",
+             "from 2001:db8::ff00:42:8329": "from [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{2}:[0-9a-f]{4}",
+             "2001:0DB8:0000:0000:0000:ff00:0042:8329.": r"(?:[0-9a-fA-F]{4}:){7}[0-9a-fA-F]{4}\.", "Sr. García vino": r"Sr\. [A-Z]\w+ vino"}
+    cards = ["4111 1111 1111 1111", "3782-822463-10005", "5555555555554444", "4222222222222"]  # numbers for testing payments
+    rows = {r.doc_id: r.text for r in surrogates.replace_entities(documents([*cases, *cards]), KEY).collect()}
+    for i, (text, form) in enumerate(cases.items()):
+        assert re.fullmatch(form, rows[i]) and rows[i] != text, (text, rows[i])
+    for i, card in enumerate(cards, len(cases)):
+        digits = [int(d) for d in re.sub(r"\D", "", rows[i])][::-1]
+        assert sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) in range(0, 200, 10)
+        assert rows[i] != card and re.sub(r"\d", "0", rows[i]) == re.sub(r"\d", "0", card)
+
+
+def test_no_stored_file_holds_an_original(spark, documents):
+    texts = ["Mrs. Quillfeather Zanzibarova wrote to quillfeather@zanzibar.example", "Mr Zanzibarova, password: quillfeather7"] * 2
+    surrogates.replace_entities(documents(texts), KEY).collect()
+    files = [file for file in Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).rglob("*") if file.is_file()]
+    assert files and not [file for file in files if re.search(b"(?i)quillfeather|zanzibar", file.read_bytes())]
+
+
 def test_same_entity_same_surrogate_and_all_distinct(documents):
     texts = [f"card {10 ** 15 + i}" for i in range(300)] + [f"{c}@{d}.org" for c in "abcdefgh" for d in "abcdefgh"]
     texts += ["Card 1000-0000-0000-0007 again", "A@B.org"]
