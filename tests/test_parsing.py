@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import logs
 from tessera.functions.versions import version_parts
+from tessera.operators import telemetry as tm
 
 # Bodies below are made up for the test.
 BODIES = [
@@ -63,3 +64,21 @@ def test_version_order(spark):
     df = spark.createDataFrame([("1.10.00",), ("1.9.03",), ("1.9",), ("3.10",), ("3.10.07",)], "v string")
     got = [r["v"] for r in df.orderBy(version_parts(F.col("v"))).collect()]
     assert got == ["1.9", "1.9.03", "1.10.00", "3.10", "3.10.07"]
+
+
+def test_odd_times_and_values(spark):
+    # made up for the test
+    df = spark.createDataFrame([("0000-01-01T00:00:00+0000", "{ 'Name':  Is sue  , 'Message': '', 'Code': ' a b '}"),
+                                ("2024-02-30T00:00:00+0000", " { 'Name': 'Issue', 'Name': 'Other'} "),
+                                ("2024-03-01T00:00:00+0000\n", "{ 'Name': 'cut off")], "t string, b string")
+    b = F.col("b")
+    rows = df.select(logs.event_time(F.col("t")), logs.event_name(b), *[logs.body_field(b, k) for k in ("Message", "Code")]).collect()
+    assert [tuple(r) for r in rows] == [(None, "Is sue", "", " a b "), (None, "Issue", None, None), (None, None, None, None)]
+
+
+@pytest.mark.parametrize("find", [tm.distinct_events, tm.delivered_events])
+def test_texts_are_grouped_only_after_they_are_dealt_out(spark, find):
+    """A reading task that groups whole texts needs memory for all of its files."""
+    plan = find(spark.createDataFrame([], tm.LINE_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    steps = [s for s in plan.split("\n") if "Aggregate" in s or "Exchange" in s]
+    assert "Exchange" in steps[-1] and sum("Exchange" in s for s in steps) == 1
