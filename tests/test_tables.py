@@ -187,6 +187,18 @@ def test_backfill_resumes_without_duplicating_hours(spark, small):
     assert tm.BRONZE_COLUMNS == first.columns
 
 
+def test_backfill_parses_lines_once_for_all_steps(spark, small, scratch, monkeypatch):
+    from tessera.operators import telemetry as tm
+    from tessera.plans import telemetry
+
+    calls, parse = [], tm.telemetry_bronze
+    monkeypatch.setattr(tm, "telemetry_bronze", lambda rows: calls.append(1) or parse(rows))
+    spark.read.parquet(f"{small}/log_lines.parquet").limit(20).write.parquet(f"{scratch}/log_lines.parquet")
+    start = dt.datetime(2024, 3, 1, 5, tzinfo=dt.timezone.utc)
+    hours = telemetry.bronze_backfill_job(spark, scratch, start, start + dt.timedelta(hours=47), days_per_step=1)
+    assert len(calls) == 1 and hours.select("p_ingest_date_utc", "p_ingest_hour_utc").distinct().count() == 48
+
+
 def test_finished_backfill_takes_lines_delivered_later(spark, small, scratch):
     from tessera.plans import telemetry
     from tessera.plans.telemetry.specs import BRONZE
