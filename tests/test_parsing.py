@@ -82,3 +82,15 @@ def test_texts_are_grouped_only_after_they_are_dealt_out(spark, find):
     plan = find(spark.createDataFrame([], tm.LINE_SCHEMA))._jdf.queryExecution().executedPlan().toString()
     steps = [s for s in plan.split("\n") if "Aggregate" in s or "Exchange" in s]
     assert "Exchange" in steps[-1] and sum("Exchange" in s for s in steps) == 1
+
+
+def test_lines_are_grouped_in_more_tasks_as_they_grow(spark, small, monkeypatch):
+    """A task holds the texts it groups, so each gets a bounded number of lines, and a session's lines stay together."""
+    monkeypatch.setattr(tm, "LINES_PER_TASK", 50)
+    lines = spark.read.schema(tm.LINE_SCHEMA).parquet(f"{small}/log_lines.parquet").limit(2000).localCheckpoint()
+    tasks = tm.grouping_tasks(lines)
+    assert tasks == max(40, spark.sparkContext.defaultParallelism)
+    events = tm.distinct_events(lines, tasks)
+    assert events.rdd.getNumPartitions() == tasks
+    placed = events.withColumn("task", F.spark_partition_id()).groupBy("session_id", F.substring("time_stamp", 1, 13))
+    assert placed.agg(F.countDistinct("task").alias("n")).where("n > 1").count() == 0
