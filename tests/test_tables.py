@@ -215,6 +215,18 @@ def test_finished_backfill_takes_lines_delivered_later(spark, small, scratch):
     assert spark.table(named).where("category <> 'EMPTY_HOUR'").count() == 50
 
 
+def test_erasure_deals_no_row_out_anew(spark, scratch, monkeypatch):
+    """Rows that stay keep their partition, so they are written where they are read."""
+    loc = f"{scratch}/erase"
+    rows = [line(h, n, V.format(user=n % 3, version="1.0")) for h in (1, 2) for n in range(30)] + [line(3, 99, V.format(user=1, version="1.0"))]
+    merges.merge_events(spark, tm.silver_events(silver_lines(spark, rows), with_key=True), loc)
+    stored = tables.read_table(spark, SILVER, loc).where("user_id <> 1").select(*tm.SILVER_COLUMNS).collect()
+    monkeypatch.setattr(tables, "balanced", None)
+    merges.erase_from_table(spark, SILVER, loc, F.col("user_id"), spark.createDataFrame([(1,)], "user_id bigint"))
+    left = tables.read_table(spark, SILVER, loc).select(*tm.SILVER_COLUMNS).collect()
+    assert len(left) == 20 and sorted(map(str, left)) == sorted(map(str, stored))
+
+
 def test_cut_off_user_id_erases_nobody_else(spark, small, scratch):
     from tessera.plans import telemetry
     from tessera.plans.telemetry.specs import BRONZE
