@@ -227,6 +227,15 @@ def test_erasure_deals_no_row_out_anew(spark, scratch, monkeypatch):
     assert len(left) == 20 and sorted(map(str, left)) == sorted(map(str, stored))
 
 
+def test_history_merge_parses_the_lines_once(spark, small, monkeypatch):
+    from tessera.plans import telemetry
+
+    calls, parse = [], tm.parse_events
+    monkeypatch.setattr(tm, "parse_events", lambda *args: calls.append(1) or parse(*args))
+    telemetry.version_history_upsert_job(spark, small, telemetry.MERGE_CUTOFF)
+    assert len(calls) == 1
+
+
 def test_cut_off_user_id_erases_nobody_else(spark, small, scratch):
     from tessera.plans import telemetry
     from tessera.plans.telemetry.specs import BRONZE
