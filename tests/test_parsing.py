@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import logs
 from tessera.functions.versions import version_parts
 from tessera.operators import telemetry as tm
+from tessera.operators import versions as vs
 
 # Bodies below are made up for the test.
 BODIES = [
@@ -94,3 +95,12 @@ def test_lines_are_grouped_in_more_tasks_as_they_grow(spark, small, monkeypatch)
     assert events.rdd.getNumPartitions() == tasks
     placed = events.withColumn("task", F.spark_partition_id()).groupBy("session_id", F.substring("time_stamp", 1, 13))
     assert placed.agg(F.countDistinct("task").alias("n")).where("n > 1").count() == 0
+
+
+@pytest.mark.parametrize("summary", [vs.sessions])
+def test_only_first_texts_are_found_by_sorting(spark, summary):
+    """Counts and spans go through hash tables with a row per key; sorted rows would all be held by the task that reads them."""
+    events = tm.silver_events(spark.createDataFrame([], tm.LINE_SCHEMA))
+    plan = summary(events)._jdf.queryExecution().executedPlan().toString()
+    sorting = [step for step in plan.split("\n") if "SortAggregate" in step]
+    assert sorting and not any("count(" in step or "max(" in step for step in sorting)
