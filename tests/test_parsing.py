@@ -97,7 +97,7 @@ def test_lines_are_grouped_in_more_tasks_as_they_grow(spark, small, monkeypatch)
     assert placed.agg(F.countDistinct("task").alias("n")).where("n > 1").count() == 0
 
 
-@pytest.mark.parametrize("summary", [vs.sessions])
+@pytest.mark.parametrize("summary", [vs.sessions, vs.player_dimension])
 def test_only_first_texts_are_found_by_sorting(spark, summary):
     """Counts and spans go through hash tables with a row per key; sorted rows would all be held by the task that reads them."""
     events = tm.silver_events(spark.createDataFrame([], tm.LINE_SCHEMA))
