@@ -97,6 +97,15 @@ def test_lines_are_grouped_in_more_tasks_as_they_grow(spark, small, monkeypatch)
     assert placed.agg(F.countDistinct("task").alias("n")).where("n > 1").count() == 0
 
 
+def test_lines_are_dealt_out_as_they_are_read(spark, monkeypatch):
+    """Dealt out to more than 200 tasks, lines are first gathered in memory by the task that reads them."""
+    monkeypatch.setattr(tm, "LINES_PER_TASK", 1)
+    lines = spark.range(1500)
+    assert tm.grouping_tasks(lines) == max(200, spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(tm, "MOST_LINES_PER_TASK", 2)
+    assert tm.grouping_tasks(lines) == max(750, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("summary", [vs.sessions, vs.player_dimension])
 def test_only_first_texts_are_found_by_sorting(spark, summary):
     """Counts and spans go through hash tables with a row per key; sorted rows would all be held by the task that reads them."""
