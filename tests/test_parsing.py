@@ -113,3 +113,14 @@ def test_only_first_texts_are_found_by_sorting(spark, summary):
     plan = summary(events)._jdf.queryExecution().executedPlan().toString()
     sorting = [step for step in plan.split("\n") if "SortAggregate" in step]
     assert sorting and not any("count(" in step or "max(" in step for step in sorting)
+
+
+def test_install_sources_are_not_gathered_in_one_task(spark):
+    """Sources are free text, so their number grows with the users; a window over all of them would hold every row."""
+    row = "user_id long, ts timestamp, seq long, install_source string"
+    events = spark.range(40).selectExpr("id AS user_id", "timestamp_seconds(id) AS ts", "id AS seq",
+                                        "concat(' Shop ', id div 2) AS install_source")
+    shares = vs.install_sources(events)
+    assert "Window" not in shares._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in shares.collect()} == {(f"shop {i}", 2, 0.05) for i in range(20)}
+    assert vs.install_sources(spark.createDataFrame([], row)).count() == 0
