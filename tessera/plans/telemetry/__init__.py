telemetry_hourly_refresh: read silver once per merged hour, and only where it matters

Symptom: Merging one hour of 581 events read the whole silver table about a dozen times, so an hourly run grew with all stored events.
Evidence: On 249,000 lines the event log shows 8.6 million rows read and 180 MB of files. Spark's default timestamps keep no bounds in Parquet, so filters on event time skipped no file, and joins on partition columns read every partition.
Fix: Tables of the refresh store timestamps with bounds, partitions to rewrite are picked by value, events of the users concerned are read once for history and daily fact, and the counts of a first load are taken once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3179 -> 2818 s, shuffle 6.79 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 16.86 -> 5.68 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 12394 -> 11387 s, shuffle 40.86 -> 39.92 GB, spill 0.00 -> 0.00 GB, read 92.41 -> 31.73 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 549 -> 549 MB; with hot keys, at 1 GB of input CPU 3196 -> 2704 s, shuffle 7.01 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 17.10 -> 5.87 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 449 -> 449 MB.

@@ -52,7 +52,7 @@ def _loc(spark: SparkSession, source_dir: str, spec: tables.TableSpec, namespace
 
 def bronze_rows(spark: SparkSession, line_rows: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Bronze rows of the folder hours [start, end], plus a marker row per hour without lines."""
-    part = tm.in_folder_hours(line_rows, start, end)
+    part = store(tm.in_folder_hours(line_rows, start, end))  # few of the lines, used twice
     markers = tm.empty_hour_markers(tm.empty_hours(part, tm.hours_between(spark, start, end)))
     return tm.telemetry_bronze(part).unionByName(markers)
 

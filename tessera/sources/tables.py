@@ -17,7 +17,8 @@ Staging folders are created by the run that uses them and removed by it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 import hashlib
 from dataclasses import dataclass, field, replace
 
@@ -134,6 +135,32 @@ def read_table(spark: SparkSession, spec: TableSpec, location: str) -> DataFrame
     return df.select(*spec.columns)
 
 
+def in_partitions(stored: DataFrame, keys: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of a stored table in the partitions that ``keys`` names; folders of other values are not read.
+
+    A join alone would read the whole table. Only partition values reach the driver.
+    """
+    values = keys.agg(*[F.collect_set(c).alias(c) for c in partition_by]).first()
+    for c in partition_by:
+        stored = stored.where(F.col(c).isin(values[c]))
+    return stored.join(keys, list(partition_by), "left_semi")
+
+
+@contextmanager
+def searchable_times(spark: SparkSession) -> Iterator[None]:
+    """Write timestamps in the form for which Parquet keeps the least and greatest value.
+
+    A filter on a time then skips files that can't match; Spark's default form has no such bounds.
+    """
+    name = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def overwrite_table(df: DataFrame, spec: TableSpec, location: str) -> None:
     """Replace the whole table with ``df``."""
     balanced(spec.conform(df), spec).write.mode("overwrite").partitionBy(*spec.partition_by).parquet(location)

@@ -131,6 +131,18 @@ def test_history_merge_places_late_report(spark, scratch):
         ("A", 1, 2), ("B", 2, 3), ("A", 3, None)]
 
 
+def test_only_named_partitions_are_read(spark, scratch):
+    rows = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "b", 2), (4, None, 1)], "v int, k string, n int")
+    rows.write.partitionBy("k", "n").parquet(f"{scratch}/parts")
+    with open(f"{scratch}/parts/k=a/n=1/part-broken.parquet", "w") as file:
+        file.write("made up for this test: a file that can't be read")
+    stored = spark.read.schema("v int, k string, n int").parquet(f"{scratch}/parts")
+    found = lambda *keys: sorted(r.v for r in tables.in_partitions(stored, spark.createDataFrame(keys, "k string, n int"), ["k", "n"]).collect())
+    assert found(("b", 1), ("b", 1), (None, 1)) == [2]
+    assert found(("b", 2), ("c", 1)) == [3]
+    assert found() == []
+
+
 def test_erase_rewrites_only_affected_partitions(spark, scratch):
     loc = f"{scratch}/erase"
     lines = silver_lines(spark, [line(1, 1, V.format(user=1, version="1.0")),
