@@ -261,6 +261,26 @@ def test_cut_off_user_id_erases_nobody_else(spark, small, scratch):
     assert {r.body_message for r in left.collect()} == {bodies[0], bodies[2]}
 
 
+def test_erasure_reads_silver_once_for_all_histories(spark, scratch, monkeypatch):
+    """Log lines are made up: an erased user, one who stays, an event without a user, and one delivered twice."""
+    from tessera.operators import telemetry as tm
+    from tessera.plans import telemetry
+    from tessera.plans.telemetry.specs import HISTORY
+
+    report = "{ 'Name': 'SoftwareVersion', 'UserId': %s, 'Version': 1.2 }"
+    bodies = [report % 1, report % 2, report % 2, "{ 'Name': 'SoftwareVersion', 'Version': 1.2 }"]
+    rows = [("logs/2024/03/05/03/a.tsv", "Telemetry", "2024-03-05T03:01:00+0000", "app", "S", "1", body) for body in bodies]
+    spark.createDataFrame(rows, tm.LINE_SCHEMA).write.parquet(f"{scratch}/log_lines.parquet")
+    spark.createDataFrame([(1, 1), (2, 1), (3, 99)], "request_id long, user_id long").write.parquet(f"{scratch}/erasure_requests.parquet")
+    sources, build = [], telemetry.histories_from
+    monkeypatch.setattr(telemetry, "histories_from", lambda events: sources.extend(events.inputFiles()) or build(events))
+    left = telemetry.erase_users_job(spark, scratch).collect()
+    assert {r.user_id for r in left} == {2, None} and len(left) == 2
+    history = tables.read_table(spark, HISTORY, telemetry._loc(spark, scratch, HISTORY, "erasure")).collect()
+    assert [(r.user_id, len(r.history)) for r in history] == [(2, 1)]
+    assert sources and not any("silver_events" in path for path in sources)
+
+
 def test_erasure_reaches_bronze_and_gold(spark, small):
     from tessera.functions import logs
     from tessera.plans import telemetry
