@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans.telemetry.merges import rewrite_partitions
+from tessera.session import store
 from tessera.sources import tables
 
 LEDGER = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("modified", T.TimestampType()),
@@ -84,13 +85,14 @@ def load_new_files(spark: SparkSession, root: str, names: str, spec: tables.Tabl
     file name, such as markers of empty hours, give way to the first file of their partition.
     """
     tree, loaded = full_path(spark, root), 0
-    fresh = list_files(spark, root, names, folders).join(loaded_files(spark, location), ["file_name", "modified", "n_bytes"], "left_anti")
+    # sorting reads its input twice, so the tree is listed before
+    fresh = store(list_files(spark, root, names, folders).join(loaded_files(spark, location), ["file_name", "modified", "n_bytes"], "left_anti"))
     for step in _steps(fresh, files_per_step):
         files = spark.createDataFrame(step, fresh.schema)
         touched = files.select(*[column.alias(name) for name, column in partition_of.items()]).distinct()
         paths = [f"{tree}/" + re.sub(r"([\[\]{}*?\\])", r"\\\1", row.file_name) for row in step]
-        kept = (tables.read_table(spark, spec, location).where("file_name is not null")
-                .join(touched, list(spec.partition_by), "left_semi").join(files, "file_name", "left_anti"))
+        stored = tables.read_table(spark, spec, location).where("file_name is not null")
+        kept = tables.in_partitions(stored, touched, spec.partition_by).join(files, "file_name", "left_anti")
         rewrite_partitions(spark, spec, location, kept.select(*spec.columns).unionByName(spec.conform(read(paths))), touched)
         files.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger_path(location))
         loaded += len(step)

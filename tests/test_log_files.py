@@ -51,3 +51,17 @@ def test_only_new_and_changed_files_are_read(spark, scratch):
     assert report() == {**want, first: (1, 0, 0, at(4), at(4)), late: (1, 0, 0, at(6), at(6))}
     stored = tables.read_table(spark, BRONZE, table)
     assert {(r.file_name, r.event_name, r.p_ingest_hour_utc) for r in stored.collect()} == {(first, "Issue", 3), (odd, "Issue", 3), (late, "Issue", 4)}
+
+
+def test_late_file_leaves_other_hours_unread(spark, scratch):
+    root, table = f"{scratch}/in", f"{scratch}/bronze"
+    put(root, "logs/2024/03/05/03/a.tsv", line(1))
+    assert log_files.load_log_files(spark, root, table) == 1
+    other = f"{table}/p_ingest_date_utc=2024-03-05/p_ingest_hour_utc=7"
+    os.makedirs(other)
+    with open(f"{other}/part-broken.parquet", "w") as file:
+        file.write("made up for this test: a file that can't be read")
+    put(root, "logs/2024/03/05/03/b.tsv", line(2))
+    assert log_files.load_log_files(spark, root, table) == 1
+    stored = tables.read_table(spark, BRONZE, table).where("p_ingest_hour_utc = 3")
+    assert sorted(r.file_name for r in stored.collect()) == ["logs/2024/03/05/03/a.tsv", "logs/2024/03/05/03/b.tsv"]
